@@ -12,3 +12,21 @@ except small summaries (counts, violation samples). Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_functions_by_value() -> None:
+    """Send this package's Python functions (the few grouped-pandas steps) to workers by value.
+
+    Workers then need pandas and PySpark but not this package installed, so the jobs run on a
+    cluster whose executors only have the standard PySpark environment.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_functions_by_value()

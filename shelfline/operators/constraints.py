@@ -77,36 +77,56 @@ def fit_checks(spec: TableSpec) -> list[tuple[str, Column, Column]]:
     return checks
 
 
-def _explode_checks(batch: DataFrame, spec: TableSpec, rule: str, checks, per: Sequence[str]) -> DataFrame:
+def _explode_checks(batch: DataFrame, spec: TableSpec, checks, per: Sequence[str]) -> DataFrame:
+    """One pass over the batch: every ``(rule, column, violated, value)`` check becomes a row per hit."""
     hits = F.array(
         *[
-            F.when(bad, F.struct(F.lit(name).alias("column_name"), value.cast("string").alias("value")))
-            for name, bad, value in checks
+            F.when(
+                bad,
+                F.struct(
+                    F.lit(rule).alias("rule"), F.lit(name).alias("column_name"), value.cast("string").alias("value")
+                ),
+            )
+            for rule, name, bad, value in checks
         ]
     )
-    return (
-        batch.select(*per, F.col(spec.key).alias("row_key"), F.explode(F.filter(hits, lambda h: h.isNotNull())).alias("h"))
-        .select(
-            *per,
-            F.lit(rule).alias("rule"),
-            F.lit(spec.name).alias("table_name"),
-            F.col("h.column_name").alias("column_name"),
-            "row_key",
-            F.col("h.value").alias("value"),
-        )
+    return batch.select(
+        *per, F.col(spec.key).alias("row_key"), F.explode(F.filter(hits, lambda h: h.isNotNull())).alias("h")
+    ).select(
+        *per,
+        F.col("h.rule").alias("rule"),
+        F.lit(spec.name).alias("table_name"),
+        F.col("h.column_name").alias("column_name"),
+        "row_key",
+        F.col("h.value").alias("value"),
     )
 
 
+def _not_null_checks(batch: DataFrame, spec: TableSpec):
+    return [
+        ("not_null", c.name, F.col(c.name).isNull(), F.col(c.name))
+        for c in spec.columns
+        if c.not_null and c.name in batch.columns
+    ]
+
+
+def _fit_checks(batch: DataFrame, spec: TableSpec):
+    return [("column_fit", n, bad, v) for n, bad, v in fit_checks(spec) if n in batch.columns]
+
+
 def not_null_violations(batch: DataFrame, spec: TableSpec, per: Sequence[str] = ()) -> DataFrame:
     """Kept rows with NULL in a key or NOT NULL column."""
-    checks = [(c.name, F.col(c.name).isNull(), F.col(c.name)) for c in spec.columns if c.not_null and c.name in batch.columns]
-    return _explode_checks(batch, spec, "not_null", checks, list(per))
+    return _explode_checks(batch, spec, _not_null_checks(batch, spec), list(per))
 
 
 def column_fit_violations(batch: DataFrame, spec: TableSpec, per: Sequence[str] = ()) -> DataFrame:
     """Kept rows with a value too long, too large or of the wrong type for its warehouse column."""
-    checks = [(n, bad, v) for n, bad, v in fit_checks(spec) if n in batch.columns]
-    return _explode_checks(batch, spec, "column_fit", checks, list(per))
+    return _explode_checks(batch, spec, _fit_checks(batch, spec), list(per))
+
+
+def row_violations(batch: DataFrame, spec: TableSpec, per: Sequence[str] = ()) -> DataFrame:
+    """Not-null and column-fit violations of a batch, found in a single pass over its rows."""
+    return _explode_checks(batch, spec, _not_null_checks(batch, spec) + _fit_checks(batch, spec), list(per))
 
 
 def unique_violations(batch: DataFrame, spec: TableSpec, per: Sequence[str] = ()) -> DataFrame:
@@ -163,8 +183,7 @@ def batch_violations(
     for batch, spec in ((stores, STORES), (products, PRODUCTS)):
         if batch is None:
             continue
-        parts.append(not_null_violations(batch, spec, per))
-        parts.append(column_fit_violations(batch, spec, per))
+        parts.append(row_violations(batch, spec, per))
         if include_unique:
             parts.append(unique_violations(batch, spec, per))
     if products is not None and known_stores is not None:

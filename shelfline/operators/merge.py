@@ -22,18 +22,30 @@ def clock_literal(clock: str | dt.datetime) -> Column:
     return F.lit(str(clock)).cast("timestamp_ntz")
 
 
-def upsert(target: DataFrame, batch: DataFrame, spec: TableSpec, clock) -> DataFrame:
+def upsert(
+    target: DataFrame,
+    batch: DataFrame,
+    spec: TableSpec,
+    clock,
+    insert_clock: str | None = None,
+) -> DataFrame:
     """The table after merging ``batch`` (typed, one row per key) into ``target`` on ``spec.key``.
 
     New keys insert; matched keys take every batch value, NULLs included; stored rows the batch
     does not mention are unchanged. ``updated_at`` is the clock for every batch row. ``created_at``
     keeps the stored value for matched keys; on insert it is the clock, or the batch's own value when
     ``spec.created_from_batch``. The extra column ``_change`` is 'insert', 'update' or NULL (untouched).
+
+    ``clock`` is one load clock, or the name of a batch column holding each row's clock (a replay
+    of many loads at once); ``insert_clock`` optionally names the batch column that holds the clock
+    of the load that first inserted the key.
     """
     key = spec.key
-    now = clock_literal(clock)
+    extra = [c for c in (clock, insert_clock) if isinstance(c, str) and c in batch.columns]
+    now = F.col(f"b.{clock}") if clock in extra else clock_literal(clock)
+    first = F.col(f"b.{insert_clock}") if insert_clock in extra else now
     t = target.select(*spec.names).withColumn("_in_table", F.lit(True))
-    b = batch.select(*spec.batch_names).withColumn("_in_batch", F.lit(True))
+    b = batch.select(*spec.batch_names, *extra).withColumn("_in_batch", F.lit(True))
     j = t.alias("t").join(b.alias("b"), on=key, how="full")
     in_t = F.coalesce(F.col("_in_table"), F.lit(False))
     in_b = F.coalesce(F.col("_in_batch"), F.lit(False))
@@ -44,7 +56,7 @@ def upsert(target: DataFrame, batch: DataFrame, spec: TableSpec, clock) -> DataF
         elif name == "updated_at":
             out.append(F.when(in_b, now).otherwise(F.col("t.updated_at")).alias(name))
         elif name == "created_at":
-            inserted = F.col("b.created_at") if spec.created_from_batch else now
+            inserted = F.col("b.created_at") if spec.created_from_batch else first
             out.append(F.when(in_t, F.col("t.created_at")).otherwise(inserted).alias(name))
         else:
             out.append(F.when(in_b, F.col(f"b.{name}")).otherwise(F.col(f"t.{name}")).alias(name))

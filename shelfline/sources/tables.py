@@ -88,6 +88,25 @@ class TableVersions:
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.current_path())
 
+    def path_before(self, tag: str) -> str:
+        """The version current before the first version carrying ``tag`` (the latest if none does).
+
+        A replayed streaming batch merges into this version again, so the replay reproduces the
+        same table and the same load statistics as the first attempt.
+        """
+        published = self._published()
+        for i, (number, t) in enumerate(published):
+            if t == tag:
+                if i == 0:
+                    if self.initial is None:
+                        raise FileNotFoundError(f"no version before {tag} under {self.root}")
+                    return self.initial
+                return self._folder(*published[i - 1])
+        return self.current_path()
+
+    def read_before(self, tag: str) -> DataFrame:
+        return self.spark.read.parquet(self.path_before(tag))
+
     def publish(self, df: DataFrame, tag: str = "") -> str:
         """Write ``df`` as the next version and publish it in one step; returns its folder."""
         # Folders of failed writes stay unpublished; the next number skips past them.

@@ -47,11 +47,11 @@ def ts(x: str) -> str:
     )
 
 
-def first_rows(key: str, per: str = "") -> str:
+def first_rows(key: str, per: str = "", where: str = "TRUE") -> str:
     part = f"{per}, {key}" if per else key
     return (
         f"(SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY {part} "
-        f"ORDER BY feed_file, feed_pos) AS _rn FROM listing_feed) WHERE _rn = 1)"
+        f"ORDER BY feed_file, feed_pos) AS _rn FROM listing_feed WHERE {where}) WHERE _rn = 1)"
     )
 
 

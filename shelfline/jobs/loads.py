@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators.constraints import cast_to_target
+from shelfline.operators.constraints import batch_violations, cast_to_target, raise_if_any
 from shelfline.operators.graph import resolve_rekeys
 from shelfline.operators.merge import apply_rekeys, cascade_delete, change_capture, stale_overwrites, stamp_audit, upsert
 from shelfline.operators.normalize import clean_products, clean_stores, day_batch
@@ -182,7 +182,9 @@ def atomic_table_replace(
     """
     wh = _warehouse(spark, tables_dir, "atomic_replace", out_dir)
     try:
-        merge_table(wh, PRODUCTS, clean_products(_day_feed(spark, tables_dir, day)), clock)
+        batch = clean_products(_day_feed(spark, tables_dir, day))
+        raise_if_any(batch_violations(None, batch, wh.stores.read(), include_unique=False), "products")
+        merge_table(wh, PRODUCTS, batch, clock)
     except Exception as err:  # the old version stays current; report what a reader sees
         log.warning("products replace failed, previous version kept: %s", err)
     return wh.products.read()

@@ -188,3 +188,8 @@ NEW_STORES_IN_FEED_SQL = f"""SELECT s.store_id, upper({clean("coalesce(s.store_n
   (SELECT COUNT(*) FROM {first_rows('id')} p WHERE p.store_id IS NOT DISTINCT FROM s.store_id) AS products
 FROM {first_rows('store_id')} s
 WHERE NOT EXISTS (SELECT 1 FROM stores_current c WHERE c.store_id = s.store_id)"""
+
+SPLIT_FEED_SQL = f"""WITH s AS {first_rows('store_id')}, p AS {first_rows('id')},
+e AS (SELECT COUNT(*) AS n FROM s WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.store_id = s.store_id))
+SELECT 'stores' AS table_name, (SELECT COUNT(*) FROM s) AS row_count, (SELECT n FROM e) AS empty_stores
+UNION ALL SELECT 'products', (SELECT COUNT(*) FROM p), (SELECT n FROM e)"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.jobs.feed_sql import ts, whole
 from shelfline.session import job_dir
 from shelfline.sources.tables import TableVersions, read_table
 from shelfline.streaming.metrics import start_daily_metrics, start_latest_crawls
@@ -34,3 +35,21 @@ def latest_crawl_per_product(spark: SparkSession, tables_dir: str, out_dir: str
     table = TableVersions(spark, f"{out}/latest")
     start_latest_crawls(feed_stream(spark, tables_dir), table, f"{out}/checkpoint").awaitTermination()
     return table.read()
+
+
+# The final results in SQL, as checks on the streams (tables registered under their names).
+STREAM_DAILY_FEED_METRICS_SQL = """
+SELECT CAST(regexp_extract(feed_file, '([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$', 1) AS DATE) AS feed_date,
+  COUNT(DISTINCT feed_file) AS files, COUNT(*) AS records, COUNT(DISTINCT id) AS distinct_products,
+  COUNT(DISTINCT store_id) AS distinct_stores, COUNT(*) FILTER (WHERE id IS NULL) AS null_ids
+FROM listing_feed GROUP BY 1
+"""
+
+
+LATEST_CRAWL_PER_PRODUCT_SQL = f"""
+SELECT id, store_id, crawled_at, discounted_price, feed_file FROM (
+  SELECT id, store_id, {ts('crawled')} AS crawled_at, coalesce({whole('discounted_price')}, 0) AS discounted_price,
+    feed_file, row_number() OVER (PARTITION BY id ORDER BY {ts('crawled')} DESC NULLS LAST, feed_file DESC, feed_pos DESC) AS rn
+  FROM listing_feed WHERE id IS NOT NULL) t
+WHERE rn = 1
+"""

@@ -183,7 +183,9 @@ def atomic_table_replace(
     wh = _warehouse(spark, tables_dir, "atomic_replace", out_dir)
     try:
         batch = clean_products(_day_feed(spark, tables_dir, day))
-        raise_if_any(batch_violations(None, batch, wh.stores.read(), include_unique=False), "products")
+        # The products replace alone does not load the day's new stores, so foreign keys are not
+        # checked here; NULL keys and values that do not fit their columns stop the replace.
+        raise_if_any(batch_violations(None, batch, None, include_unique=False), "products")
         merge_table(wh, PRODUCTS, batch, clock)
     except Exception as err:  # the old version stays current; report what a reader sees
         log.warning("products replace failed, previous version kept: %s", err)

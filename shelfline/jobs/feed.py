@@ -21,6 +21,9 @@ from shelfline.operators.normalize import (
     clean_stores as _clean_stores,
     project_product_columns as _project_product_columns,
     project_store_columns as _project_store_columns,
+    products_from_split,
+    split_source,
+    stores_from_split,
 )
 from shelfline.session import job_dir
 from shelfline.spec import PRODUCT_COUNT_COLUMNS, RAW_COLUMNS, UNCATEGORIZED, UNKNOWN
@@ -66,16 +69,16 @@ def clean_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def split_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Normalise the feed into store and product tables from one read, write both, report their shape.
 
-    The projected feed is persisted once (memory, spilling to disk) and both sides are built from
-    it; a lost block is recomputed from the source.
+    One scan and one shuffle deduplicate both sides together; only the deduplicated rows are
+    persisted (memory, spilling to disk) for the two writes, and a lost block is recomputed.
     """
     out = out_dir or job_dir(spark, "split_feed")
-    feed = _feed(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    source = split_source(_feed(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _clean_stores(feed).write.mode("overwrite").parquet(f"{out}/stores")
-        _clean_products(feed).write.mode("overwrite").parquet(f"{out}/products")
+        stores_from_split(source).write.mode("overwrite").parquet(f"{out}/stores")
+        products_from_split(source).write.mode("overwrite").parquet(f"{out}/products")
     finally:
-        feed.unpersist()
+        source.unpersist()
     stores = spark.read.parquet(f"{out}/stores")
     products = spark.read.parquet(f"{out}/products")
     used = products.select("store_id").where(F.col("store_id").isNotNull()).distinct()

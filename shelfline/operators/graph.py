@@ -6,6 +6,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.session import checkpoint_root
+
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node, component`` for every node of an undirected graph; ``component`` is its smallest node.
@@ -16,7 +18,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     round long and a lost executor only repeats the current round. There is no round limit: the loop
     ends exactly when the labelling is stable, which takes at most the graph's diameter in rounds.
     """
-    spark = edges.sparkSession
+    checkpoint_root(edges.sparkSession)  # the rounds are checkpointed to the shared folder
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
     both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = both.groupBy("a").agg(F.least(F.first("a"), F.min("b")).alias("label")).withColumnRenamed("a", "node")

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfline.functions import (
     clean_text,
@@ -143,3 +144,49 @@ def day_batch(feed: DataFrame, day: str, prefix: str = "landing/") -> DataFrame:
 def feed_date(feed_file: str = "feed_file"):
     """The day folder of a landing path (``.../YYYY-MM-DD/<file>``) as a DATE."""
     return F.regexp_extract(F.col(feed_file), r"([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$", 1).try_cast("date")
+
+
+
+def _text_struct(columns: Sequence[str]) -> StructType:
+    return StructType([StructField(c, StringType(), True) for c in columns])
+
+
+def split_source(feed: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """First raw row per side and key from one scan and one shuffle of the feed.
+
+    Each record is tagged twice: as a store row keyed by ``store_id`` and as a product row keyed by
+    ``id``. One aggregate keeps the first row per ``(per..., side, key)`` in source order. Its map-side
+    partial step folds repeats, so the shuffle carries at most one row per side, key and task, and a
+    hot store or product costs no more than any other key.
+
+    Columns: ``per..., side ('stores' or 'products'), s (raw store columns), p (raw product columns)``.
+    """
+    per = list(per)
+    require_columns(feed, list(dict.fromkeys(STORE_SOURCE_COLUMNS + PRODUCT_SOURCE_COLUMNS)))
+    order = [c for c in ORDER_COLUMNS if c not in per]
+    store_t, product_t = _text_struct(STORE_SOURCE_COLUMNS), _text_struct(PRODUCT_SOURCE_COLUMNS)
+    store = F.struct(*[F.col(c) for c in STORE_SOURCE_COLUMNS])
+    product = F.struct(*[F.col(c) for c in PRODUCT_SOURCE_COLUMNS])
+    sides = F.array(
+        F.struct(F.lit("stores").alias("side"), F.col("store_id").alias("key"), store.alias("s"), F.lit(None).cast(product_t).alias("p")),
+        F.struct(F.lit("products").alias("side"), F.col("id").alias("key"), F.lit(None).cast(store_t).alias("s"), product.alias("p")),
+    )
+    tagged = feed.select(*per, *order, F.explode(sides).alias("t")).select(*per, *order, "t.*")
+    first = F.min(F.struct(*[F.col(c) for c in order], F.col("s"), F.col("p"))).alias("_first")
+    return tagged.groupBy(*per, "side", "key").agg(first).select(*per, "side", "_first.s", "_first.p")
+
+
+def stores_from_split(split: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The clean store batch from ``split_source`` rows."""
+    raw = split.where(F.col("side") == "stores").select(
+        *per, *[F.col(f"s.{c}").alias(STORE_RENAMES.get(c, c)) for c in STORE_SOURCE_COLUMNS]
+    )
+    return store_rules(raw, keep=list(per))
+
+
+def products_from_split(split: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The clean product batch from ``split_source`` rows."""
+    raw = split.where(F.col("side") == "products").select(
+        *per, *[F.col(f"p.{c}").alias(PRODUCT_RENAMES.get(c, c)) for c in PRODUCT_SOURCE_COLUMNS]
+    )
+    return product_rules(raw, keep=list(per))

@@ -1,14 +1,15 @@
 """Predicting a product's main category from its name and description with Spark ML.
 
-TF-IDF over word tokens of the cleaned text feeds a multinomial naive Bayes model: one pass to
-count features per class, trained and applied on executors, with no per-row Python.
+Word presence over the cleaned name and description, narrowed to the most informative words by a
+chi-squared test and weighted by IDF, feeds a multinomial naive Bayes model. Training and scoring
+run on executors in a few passes, with no per-row Python.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer, UnivariateFeatureSelector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.ml.functions import vector_to_array
@@ -21,14 +22,27 @@ def product_text(df: DataFrame) -> DataFrame:
     return df.withColumn("text", F.concat_ws(" ", clean_text("name"), clean_text("description")))
 
 
-def train_category_model(labelled: DataFrame, features: int = 1 << 16, smoothing: float = 0.5) -> PipelineModel:
-    """Fit label index, tokenizer, TF-IDF and naive Bayes on rows with ``name, description, main_category``."""
+def train_category_model(
+    labelled: DataFrame, features: int = 1 << 16, top_features: int = 500, smoothing: float = 1.0
+) -> PipelineModel:
+    """Fit label index, tokenizer, word presence, chi-squared word selection, IDF and naive Bayes.
+
+    Descriptions hold many words shared by every category; the chi-squared selection keeps the
+    ``top_features`` words that best tell categories apart, from names and descriptions alike.
+    """
+    selector = (
+        UnivariateFeatureSelector(featuresCol="tf", outputCol="selected", labelCol="label", selectionMode="numTopFeatures")
+        .setFeatureType("categorical")
+        .setLabelType("categorical")
+        .setSelectionThreshold(top_features)
+    )
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="main_category", outputCol="label", handleInvalid="skip"),
             RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", minTokenLength=2),
-            HashingTF(inputCol="tokens", outputCol="tf", numFeatures=features),
-            IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+            HashingTF(inputCol="tokens", outputCol="tf", numFeatures=features, binary=True),
+            selector,
+            IDF(inputCol="selected", outputCol="features", minDocFreq=2),
             NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial"),
         ]
     )

@@ -82,11 +82,11 @@ def split_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     stores = spark.read.parquet(f"{out}/stores")
     products = spark.read.parquet(f"{out}/products")
     used = products.select("store_id").where(F.col("store_id").isNotNull()).distinct()
-    empty = stores.join(used, "store_id", "left_anti").agg(F.count(F.lit(1)).alias("empty_stores"))
+    empty = stores.join(used, "store_id", "left_anti").count()
     shape = stores.agg(F.lit("stores").alias("table_name"), F.count(F.lit(1)).alias("row_count")).unionByName(
         products.agg(F.lit("products").alias("table_name"), F.count(F.lit(1)).alias("row_count"))
     )
-    return shape.crossJoin(empty)
+    return shape.withColumn("empty_stores", F.lit(empty).cast("bigint"))
 
 
 def strict_integer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,25 +42,51 @@ def top_stores_demo(stores: DataFrame, products: DataFrame, k: int = 3) -> DataF
 def stores_left_join_products(stores: DataFrame, products: DataFrame) -> DataFrame:
     """Every store with each of its products; stores without products once, with NULL product columns.
 
-    One row per product is inherent here, so a hot store cannot be pre-aggregated away; the store side
-    holds one row per key and adaptive execution splits an oversized product partition.
+    Written as products joined to stores (products lead, so adaptive execution can split the
+    partition of a store holding a third of all products and copy its one store row to each
+    piece), plus the stores that no product names (an anti join against distinct store ids).
+    A plain ``stores LEFT JOIN products`` could not split the hot side.
     """
     s = stores.select("store_id", "store_name")
     p = products.select("store_id", "id", "name", "discounted_price")
-    return s.join(p, "store_id", "left").select("store_id", "store_name", "id", "name", "discounted_price")
+    matched = p.join(s, "store_id").select("store_id", "store_name", "id", "name", "discounted_price")
+    used = p.select("store_id").where(F.col("store_id").isNotNull()).distinct()
+    empty = s.join(used, "store_id", "left_anti").select(
+        "store_id",
+        "store_name",
+        F.lit(None).cast("string").alias("id"),
+        F.lit(None).cast("string").alias("name"),
+        F.lit(None).cast("bigint").alias("discounted_price"),
+    )
+    return matched.unionByName(empty)
 
 
 def orphan_count(products: DataFrame, stores: DataFrame) -> DataFrame:
-    """``orphaned_products``: products whose store_id matches no store (a NULL store_id counts)."""
-    orphans = products.select("store_id").join(stores.select("store_id").distinct(), "store_id", "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("orphaned_products"))
+    """``orphaned_products``: products whose store_id matches no store (a NULL store_id counts).
+
+    Products are counted per store id first, so the anti join sees one row per id.
+    """
+    per_store = products.groupBy("store_id").agg(F.count(F.lit(1)).alias("n"))
+    orphans = per_store.join(stores.select("store_id").distinct(), "store_id", "left_anti")
+    return orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphaned_products"))
+
+
+def one_row(**metrics: DataFrame) -> DataFrame:
+    """Combine one-row, one-column aggregates into a single row, by name, without a cross join."""
+    parts = [df.select(F.lit(name).alias("metric"), F.col(df.columns[0]).cast("bigint").alias("value")) for name, df in metrics.items()]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows.agg(*[F.max(F.when(F.col("metric") == name, F.col("value"))).alias(name) for name in metrics])
 
 
 def validation_report(stores: DataFrame, products: DataFrame) -> DataFrame:
     """One row: ``stores_count, products_count, orphaned_products``. Orphans are reported, not an error."""
-    s = stores.agg(F.count(F.lit(1)).alias("stores_count"))
-    p = products.agg(F.count(F.lit(1)).alias("products_count"))
-    return s.crossJoin(p).crossJoin(orphan_count(products, stores))
+    return one_row(
+        stores_count=stores.agg(F.count(F.lit(1))),
+        products_count=products.agg(F.count(F.lit(1))),
+        orphaned_products=orphan_count(products, stores),
+    )
 
 
 def labelled_table_counts(stores: DataFrame, products: DataFrame) -> DataFrame:

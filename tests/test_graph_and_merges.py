@@ -23,7 +23,9 @@ def brute_resolve(rekeys, stored):
 
 
 def test_resolve_rekeys_small(spark):
-    t = lambda d: dt.datetime(2026, 1, d)
+    def t(day):
+        return dt.datetime(2026, 1, day)
+
     rekeys = [
         ("a", "b", t(1)), ("b", "c", t(2)),  # chain a -> b -> c
         ("x", "y", t(1)), ("y", "x", t(2)),  # there and back

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators.constraints import batch_violations, cast_to_target, raise_if_any
-from shelfline.operators.graph import resolve_rekeys
+from shelfline.operators.graph import rekey_conflicts, resolve_rekeys
 from shelfline.operators.merge import apply_rekeys, cascade_delete, change_capture, stale_overwrites, stamp_audit, upsert
 from shelfline.operators.normalize import clean_products, clean_stores, day_batch
 from shelfline.operators.reports import validation_report
@@ -159,6 +159,11 @@ def resolve_rekey_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolve_rekeys(read_table(spark, tables_dir, "store_rekeys"), read_table(spark, tables_dir, "stores_current"))
 
 
+def store_rekey_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store renames that following renames in time order skips, and why."""
+    return rekey_conflicts(read_table(spark, tables_dir, "store_rekeys"), read_table(spark, tables_dir, "stores_current"))
+
+
 def cascade_rekey_stores(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply store renames to stores and carry them to their products; write both; list changed rows."""
     wh = _warehouse(spark, tables_dir, "cascade_rekey", out_dir)

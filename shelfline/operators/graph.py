@@ -54,14 +54,27 @@ def _apply_renames_in_order(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["store_id", "final_store_id", "renames"])
 
 
-def resolve_rekeys(rekeys: DataFrame, stores: DataFrame) -> DataFrame:
-    """Final store id of every stored store that moves, following renames in time order.
+SKIPPED_SCHEMA = "old_store_id string, new_store_id string, changed_at timestamp_ntz, reason string"
 
-    Renames are applied one by one by ``changed_at`` (ties by old, then new id): a rename moves
-    ``old`` to ``new`` when ``old`` is a current id and ``new`` is not; otherwise it is skipped.
-    Renames only interact through the ids they touch, so the ids linked by renames are split into
-    connected components and each component is replayed on its own, in parallel.
-    """
+
+def _skipped_renames(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The renames of one component that the in-order replay skips, with the reason."""
+    current = set(pdf.loc[pdf["kind"] == "member", "a"].tolist())
+    renames = pdf.loc[pdf["kind"] == "rename"].sort_values(["changed_at", "a", "b"], kind="mergesort")
+    rows = []
+    for old, new, at in zip(renames["a"], renames["b"], renames["changed_at"]):
+        if old not in current:
+            rows.append((old, new, at, "unknown old id"))
+        elif new in current:
+            rows.append((old, new, at, "new id taken"))
+        else:
+            current.discard(old)
+            current.add(new)
+    return pd.DataFrame(rows, columns=["old_store_id", "new_store_id", "changed_at", "reason"])
+
+
+def _rename_groups(rekeys: DataFrame, stores: DataFrame) -> DataFrame:
+    """Distinct renames and the stored ids they touch, tagged with their connected component."""
     renames = rekeys.select(
         F.col("old_store_id").alias("a"), F.col("new_store_id").alias("b"), "changed_at"
     ).distinct()
@@ -78,4 +91,20 @@ def resolve_rekeys(rekeys: DataFrame, stores: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("b"),
         F.lit(None).cast("timestamp_ntz").alias("changed_at"),
     )
-    return tagged.unionByName(members).groupBy("component").applyInPandas(_apply_renames_in_order, RESOLVE_SCHEMA)
+    return tagged.unionByName(members)
+
+
+def rekey_conflicts(rekeys: DataFrame, stores: DataFrame) -> DataFrame:
+    """Distinct renames skipped in time order: their old id is not current, or their new id is taken."""
+    return _rename_groups(rekeys, stores).groupBy("component").applyInPandas(_skipped_renames, SKIPPED_SCHEMA)
+
+
+def resolve_rekeys(rekeys: DataFrame, stores: DataFrame) -> DataFrame:
+    """Final store id of every stored store that moves, following renames in time order.
+
+    Renames are applied one by one by ``changed_at`` (ties by old, then new id): a rename moves
+    ``old`` to ``new`` when ``old`` is a current id and ``new`` is not; otherwise it is skipped.
+    Renames only interact through the ids they touch, so the ids linked by renames are split into
+    connected components and each component is replayed on its own, in parallel.
+    """
+    return _rename_groups(rekeys, stores).groupBy("component").applyInPandas(_apply_renames_in_order, RESOLVE_SCHEMA)

@@ -53,6 +53,32 @@ def test_resolve_rekeys_tables(spark, data_root, scale):
     assert len(finals) == len(set(finals))
 
 
+def brute_conflicts(rekeys, stored):
+    current = set(stored)
+    out = set()
+    for old, new, at in sorted(set(rekeys), key=lambda r: (r[2], r[0], r[1])):
+        if old not in current:
+            out.add((old, new, at, "unknown old id"))
+        elif new in current:
+            out.add((old, new, at, "new id taken"))
+        else:
+            current.discard(old)
+            current.add(new)
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_rekey_conflicts_tables(spark, data_root, scale):
+    from shelfline.operators.graph import rekey_conflicts
+
+    d = f"{data_root}/{scale}"
+    rk = spark.read.parquet(f"{d}/store_rekeys.parquet")
+    st = spark.read.parquet(f"{d}/stores_current.parquet")
+    got = {tuple(r) for r in rekey_conflicts(rk, st).collect()}
+    assert got == brute_conflicts([tuple(r) for r in rk.collect()], [r.store_id for r in st.collect()])
+    assert got
+
+
 def union_find_components(pairs):
     parent = {}
 

@@ -7,6 +7,7 @@ run on executors in a few passes, with no per-row Python.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer, UnivariateFeatureSelector
@@ -46,7 +47,12 @@ def train_category_model(
             NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial"),
         ]
     )
-    return pipeline.fit(product_text(labelled))
+    # Fitting makes one pass per stage (labels, word selection, IDF, class counts): keep the input.
+    rows = product_text(labelled).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return pipeline.fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def predict_categories(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -20,17 +20,12 @@ LATEST_DATE = "2262-04-11"
 def lenient_timestamp(c: Column | str) -> Column:
     """Parse each value on its own; impossible dates, dates out of range, epochs and words give NULL.
 
-    No session time zone takes part: the value is cast to TIMESTAMP_NTZ from its own wall clock.
+    Matching text is rewritten to ``YYYY-MM-DD[ HH:MM[:SS[.fraction]]]`` (the offset dropped) in one
+    regex pass and cast to TIMESTAMP_NTZ, which rejects impossible dates; no session time zone
+    takes part.
     """
     c = F.col(c) if isinstance(c, str) else c
-    day = F.regexp_extract(c, TIMESTAMP_TEXT, 1)
-    hour_minute = F.regexp_extract(c, TIMESTAMP_TEXT, 2)
-    seconds = F.regexp_extract(c, TIMESTAMP_TEXT, 3)
-    wall_clock = F.concat(
-        day,
-        F.lit(" "),
-        F.when(hour_minute == "", F.lit("00:00")).otherwise(hour_minute),
-        F.when(seconds == "", F.lit(":00")).otherwise(seconds),
-    )
+    wall_clock = F.trim(F.regexp_replace(c, TIMESTAMP_TEXT, "$1 $2$3"))
+    day = F.substring(wall_clock, 1, 10)
     in_range = (day >= F.lit(EARLIEST_DATE)) & (day <= F.lit(LATEST_DATE))
     return F.when(c.rlike(TIMESTAMP_TEXT) & in_range, wall_clock.try_cast("timestamp_ntz"))

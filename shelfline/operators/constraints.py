@@ -114,36 +114,45 @@ def _fit_checks(batch: DataFrame, spec: TableSpec):
     return [("column_fit", n, bad, v) for n, bad, v in fit_checks(spec) if n in batch.columns]
 
 
+_RAW_NUMBER_COLUMNS = {
+    "stores": ("s", STORES, ("store_active_product_count", "store_count")),
+    "products": ("p", PRODUCTS, ("discount_percentage", "stocks", "sold_count", "view_count", "total_review", "rating")),
+}
+
+
+def _raw_number_bad(struct: str, column: str):
+    from shelfline.functions import whole_number
+
+    c = F.col(f"{struct}.{column}")
+    return c.isNotNull() & (~is_decimal_number(c) if column == "rating" else whole_number(c).isNull())
+
+
 def raw_number_violations(split: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Kept raw records whose count or rating text is not a number (or overflows 64 bits).
 
     Cleaning would stop the job on such a record; checked on the raw text first, a load can reject
     the batch instead, naming the column. ``split`` is the output of ``normalize.split_source``.
     """
-    from shelfline.functions import whole_number
-
     per = list(per)
     parts = []
-    for side, spec, struct, columns in (
-        ("stores", STORES, "s", ("store_active_product_count", "store_count")),
-        ("products", PRODUCTS, "p", ("discount_percentage", "stocks", "sold_count", "view_count", "total_review", "rating")),
-    ):
-        rows = split.where(F.col("side") == side).select(
-            *per, F.col(f"{struct}.{spec.key}").alias(spec.key), *[F.col(f"{struct}.{c}").alias(c) for c in columns]
-        )
-        checks = [
-            (
-                "column_fit",
-                c,
-                F.col(c).isNotNull() & (~is_decimal_number(c) if c == "rating" else whole_number(c).isNull()),
-                F.col(c),
-            )
-            for c in columns
-        ]
+    for side, (struct, spec, columns) in _RAW_NUMBER_COLUMNS.items():
+        rows = split.where(F.col("side") == side).select(*per, F.col(f"{struct}.{spec.key}").alias(spec.key), struct)
+        checks = [("column_fit", c, _raw_number_bad(struct, c), F.col(f"{struct}.{c}")) for c in columns]
         parts.append(_explode_checks(rows, spec, checks, per))
     return parts[0].unionByName(parts[1])
 
 
+def without_raw_number_junk(split: DataFrame) -> DataFrame:
+    """The ``split_source`` rows whose counts and rating can be cleaned without stopping the job."""
+    ok = F.lit(True)
+    for side, (struct, _, columns) in _RAW_NUMBER_COLUMNS.items():
+        bad = F.lit(False)
+        for c in columns:
+            bad = bad | F.coalesce(_raw_number_bad(struct, c), F.lit(False))
+        ok = ok & ~((F.col("side") == side) & bad)
+    return split.where(ok)
+
+
 def not_null_violations(batch: DataFrame, spec: TableSpec, per: Sequence[str] = ()) -> DataFrame:
     """Kept rows with NULL in a key or NOT NULL column."""
     return _explode_checks(batch, spec, _not_null_checks(batch, spec), list(per))

@@ -142,17 +142,6 @@ def raw_number_violations(split: DataFrame, per: Sequence[str] = ()) -> DataFram
     return parts[0].unionByName(parts[1])
 
 
-def without_raw_number_junk(split: DataFrame) -> DataFrame:
-    """The ``split_source`` rows whose counts and rating can be cleaned without stopping the job."""
-    ok = F.lit(True)
-    for side, (struct, _, columns) in _RAW_NUMBER_COLUMNS.items():
-        bad = F.lit(False)
-        for c in columns:
-            bad = bad | F.coalesce(_raw_number_bad(struct, c), F.lit(False))
-        ok = ok & ~((F.col("side") == side) & bad)
-    return split.where(ok)
-
-
 def not_null_violations(batch: DataFrame, spec: TableSpec, per: Sequence[str] = ()) -> DataFrame:
     """Kept rows with NULL in a key or NOT NULL column."""
     return _explode_checks(batch, spec, _not_null_checks(batch, spec), list(per))

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from shelfline.operators.constraints import batch_violations, cast_to_target, raise_if_any
 from shelfline.operators.graph import rekey_conflicts, resolve_rekeys
-from shelfline.operators.merge import apply_rekeys, cascade_delete, change_capture, stale_overwrites, stamp_audit, upsert
+from shelfline.operators.merge import apply_rekeys, cascade_delete, change_capture, stale_overwrites, stamp_audit
 from shelfline.operators.normalize import clean_products, clean_stores, day_batch
 from shelfline.operators.reports import validation_report
 from shelfline.plans.loads import Warehouse, load_batch, load_parent_then_child, merge_table, stats_frame
 from shelfline.plans.replay import replay_days
 from shelfline.session import job_dir
-from shelfline.sources.tables import TableVersions, read_table
+from shelfline.sources.tables import read_table
 from shelfline.spec import PRODUCTS, STORES
 
 log = logging.getLogger(__name__)

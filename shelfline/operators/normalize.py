@@ -30,7 +30,6 @@ from shelfline.spec import (
     PRODUCT_RENAMES,
     PRODUCT_SOURCE_COLUMNS,
     PRODUCT_TIMESTAMP_COLUMNS,
-    STORE_COUNT_COLUMNS,
     STORE_RENAMES,
     STORE_SOURCE_COLUMNS,
     STORE_TIMESTAMP_COLUMNS,

@@ -36,9 +36,8 @@ def whole_number(c: Column | str) -> Column:
     exponent goes through an exact decimal.
     """
     c = _col(c)
-    sign = F.regexp_extract(c, r"^([+-]?)", 1)
-    digits = F.regexp_extract(c, r"^[+-]?([0-9]*)", 1)
-    integer_part = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
+    # Keep the sign and the integer digits, with a leading 0 so that '.5' and '-.5' become 0.
+    integer_part = F.regexp_replace(c, r"^(?<sign>[+-]?)(?<digits>[0-9]*)(\.[0-9]*)?$", "${sign}0${digits}")
     return (
         F.when(c.rlike(_PLAIN_NUMBER), integer_part.try_cast("bigint"))
         .when(is_decimal_number(c), c.try_cast("decimal(38,18)").try_cast("bigint"))

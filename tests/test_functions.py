@@ -77,6 +77,10 @@ def test_strict_whole_number_fails_on_junk(spark, junk):
         ("9007199254740993", 9007199254740993),
         ("1.250e+05", 125000),
         ("125rb", 0),
+        ("+5", 5),
+        ("-0.0", 0),
+        (".5", 0),
+        ("7.", 7),
         ("", 0),
         (None, 0),
     ],

@@ -22,7 +22,7 @@ from shelfline.llm.textscan import text_slices
 
 #: Words, numbers, punctuation and white space are merged apart from each other.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KEPT_WORDS = 400_000  # distinct words a worker remembers before it starts anew
+KEPT_WORDS = 250_000  # distinct words a worker remembers before it starts anew
 LONGEST_KEPT = 64  # longer words are merged each time
 
 _printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -142,9 +142,10 @@ def encode_documents(documents: DataFrame, definition: str) -> DataFrame:
     texts have no tokens.
     """
 
+    lengths = np.array(list(map(len, token_bytes(definition))), np.int64)
+
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(definition)
-        lengths = np.array(list(map(len, token_bytes(definition))), np.int64)
         for batch in batches:
             for part, data, offsets in text_slices(batch, "text"):
                 ids = [coder.encode(t) if t else b"" for t in part.column("text").to_pylist()]
@@ -171,9 +172,9 @@ def decode_documents(encoded: DataFrame, definition: str) -> DataFrame:
     come back whole; cast ``decoded`` to string for the text. Null ids decode to nothing.
     """
     columns = [c for c in encoded.columns if c != "decoded"]
+    table = token_bytes(definition)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = token_bytes(definition)
         for batch in batches:
             ids = batch.column("ids")
             texts = [b"".join(map(table.__getitem__, np.frombuffer(i, "<u4").tolist())) for i in (x.as_py() or b"" for x in ids)]

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm import bpe, packing
+from shelfline.llm import bpe, fingerprints, langid, packing, pii, toxicity
+from shelfline.llm.sampling import held_out
 from shelfline.sources.tables import read_table
 
 
@@ -31,3 +32,56 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"),
         (F.length("char_starts") / 4).cast("long").alias("n_offsets"),
     )
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of those that name theirs."""
+    documents = read_table(spark, tables_dir, "documents")
+    model = langid.learn_languages(documents.where(~held_out()))
+    return langid.predict_languages(documents, model).withColumn("held_out", held_out())
+
+
+def scored_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that a document is toxic, learnt from three quarters of the labelled ones."""
+    documents = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels").where(~held_out())
+    scored = toxicity.score_toxicity(documents, toxicity.learn_toxicity(documents, labels))
+    return scored.select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "passages"
+    )
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data of every document: counts and a digest of the strict finds, and all spans."""
+    documents = read_table(spark, tables_dir, "documents")
+    found = pii.find_personal_data(documents, pii.learn_personal_data(documents))
+    strict = F.filter("spans", lambda s: s["strict"])
+    count = lambda kind: F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *map(count, pii.KINDS),
+        F.sha2(pii.joined_spans(strict), 256).alias("base_sha256"),
+        pii.joined_spans(F.col("spans")).alias("spans"),
+    )
+
+
+def fingerprinted_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint, and how like it those of an edited version and of the next document are.
+
+    The edited version has the second half replaced by the start of the next document.
+    """
+    documents = fingerprints.with_next_text(read_table(spark, tables_dir, "documents"))
+    versions = documents.withColumn("edited", fingerprints.second_half_from("text", "next_text"))
+    digests = versions.select(
+        F.struct("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("sha")).alias("doc_id"),
+        "text", "edited", "next_text",
+    )
+    return fingerprints.compare_fingerprints(digests, "text", ["edited", "next_text"]).select(
+        "doc_id.doc_id",
+        "doc_id.n_chars",
+        F.col("doc_id.sha").alias("edited_sha256"),
+        F.col("text_fingerprint").alias("fingerprint"),
+        "edited_fingerprint",
+        F.col("edited_near").alias("near_edited"),
+        F.col("next_text_near").alias("near_next"),
+    )

@@ -23,6 +23,7 @@ from shelfline.llm.textscan import text_slices
 #: Words, numbers, punctuation and white space are merged apart from each other.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEPT_WORDS = 250_000  # distinct words a worker remembers before it starts anew
+DECODED_ROWS = 1000  # documents decoded at once
 LONGEST_KEPT = 64  # longer words are merged each time
 
 _printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -175,7 +176,7 @@ def decode_documents(encoded: DataFrame, definition: str) -> DataFrame:
     table = token_bytes(definition)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, DECODED_ROWS) for whole in batches for i in range(0, whole.num_rows, DECODED_ROWS)):
             ids = batch.column("ids")
             texts = [b"".join(map(table.__getitem__, np.frombuffer(i, "<u4").tolist())) for i in (x.as_py() or b"" for x in ids)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])

@@ -12,28 +12,30 @@ from shelfline.session import checkpoint_root
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node, component`` for every node of an undirected graph; ``component`` is its smallest node.
 
-    Minimum-label propagation: each round, every node takes the smallest label among itself and its
-    neighbours (a join on the edge list and a map-side partial ``min``), until no label changes. The
-    labels of each round are checkpointed to the session's checkpoint folder, so lineage stays one
-    round long and a lost executor only repeats the current round. There is no round limit: the loop
-    ends exactly when the labelling is stable, which takes at most the graph's diameter in rounds.
+    Alternating large-star and small-star steps: every node links its larger neighbours, then its
+    smaller ones, to the smallest node it knows. Paths shrink by half or more, so the rounds grow
+    with the logarithm of the longest path. Each round's links are checkpointed to the session's
+    checkpoint folder, so lineage stays one round long and a lost executor repeats only that round.
+    The loop ends when a round changes nothing. Rows with a NULL end are ignored.
     """
     checkpoint_root(edges.sparkSession)  # the rounds are checkpointed to the shared folder
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = both.groupBy("a").agg(F.least(F.first("a"), F.min("b")).alias("label")).withColumnRenamed("a", "node")
-    labels = labels.checkpoint()
+    ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a is not null and b is not null")
+    ends = ends.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    links, seen = ends.where("a != b"), None
     while True:
-        offers = both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("offer")), "b").select(
-            F.col("a").alias("node"), "offer"
-        )
-        best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        nxt = labels.join(best, "node", "left").select("node", F.least("label", F.coalesce("offer", "label")).alias("label"))
-        nxt = nxt.checkpoint()
-        changed = nxt.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = nxt
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == seen:
+            break
+        seen = state
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
+        large = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
+        smallest = large.groupBy("a").agg(F.min("b").alias("root"))
+        small = large.join(smallest, "a").where("b != root").select(F.col("b").alias("a"), F.col("root").alias("b"))
+        links = small.unionByName(smallest.select("a", F.col("root").alias("b"))).distinct().checkpoint()
+    linked = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    alone = ends.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(linked, "node", "left_anti")
+    return linked.unionByName(alone.select("node", F.col("node").alias("component")))
 
 
 RESOLVE_SCHEMA = "store_id string, final_store_id string, renames int"

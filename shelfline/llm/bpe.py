@@ -22,8 +22,7 @@ from shelfline.llm.textscan import text_slices
 
 #: Words, numbers, punctuation and white space are merged apart from each other.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KEPT_WORDS = 250_000  # distinct words a worker remembers before it starts anew
-DECODED_ROWS = 1000  # documents decoded at once
+KEPT_WORDS = 400_000  # distinct words a worker remembers before it starts anew
 LONGEST_KEPT = 64  # longer words are merged each time
 
 _printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -53,7 +52,7 @@ def tokenizer_from_ranks(path: str) -> str:
         if token[:i] in ranks and token[i:] in ranks
     ]
     model = {"type": "BPE", "vocab": {spelled[t]: r for t, r in ranks.items()}, "merges": merges}
-    return json.dumps({"version": "1.0", "added_tokens": [], "model": model})
+    return json.dumps({"version": "1.0", "added_tokens": [], "model": model}, ensure_ascii=False)
 
 
 class _Words(dict):
@@ -135,35 +134,49 @@ def token_bytes(definition: str) -> list[bytes]:
 ENCODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("char_starts", pa.binary())])
 
 
-def encode_documents(documents: DataFrame, definition: str) -> DataFrame:
+def encode_batches(batches: Iterator[pa.RecordBatch], definition: str, lengths: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Batches with ``doc_id, text`` as batches of ``ENCODED``; ``lengths`` are the tokens' bytes."""
+    coder = encoder(definition)
+    for batch in batches:
+        for part, data, offsets in text_slices(batch, "text"):
+            ids = [coder.encode(t) if t else b"" for t in part.column("text").to_pylist()]
+            coder.forget()
+            flat = np.frombuffer(b"".join(ids), "<u4")
+            counts = np.array(list(map(len, ids)), np.int64) // 4
+            byte_starts = np.cumsum(lengths[flat]) - lengths[flat]  # ids cover all bytes in order
+            char_of = np.cumsum((data & 0xC0) != 0x80) - 1
+            begins = np.concatenate([char_of, [0]])[offsets[:-1].clip(max=len(data))]
+            starts = (char_of[byte_starts] - np.repeat(begins, counts)).astype("<u4").tobytes()
+            ends = np.cumsum(counts) * 4
+            starts = pa.array([starts[e - 4 * n : e] for e, n in zip(ends, counts)], pa.binary())
+            yield pa.record_batch([part.column("doc_id"), pa.array(ids, pa.binary()), starts], schema=ENCODED)
+
+
+def decode_batches(batches: Iterator[pa.RecordBatch], table: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """The batches with a last column ``decoded``; ``table`` has the tokens' bytes."""
+    for batch in batches:
+        ids = (x.as_py() or b"" for x in batch.column("ids"))
+        texts = [b"".join(map(table.__getitem__, np.frombuffer(i, "<u4").tolist())) for i in ids]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
+
+
+def encode_documents(documents: DataFrame, definition: str, decoded: bool = False) -> DataFrame:
     """``doc_id, ids, char_starts`` of every document: its token ids and where each token starts.
 
     Both arrays are binaries of little-endian unsigned 32-bit numbers. ``char_starts`` counts
     characters from 0; a token that starts inside a character names that character. Null and empty
-    texts have no tokens.
+    texts have no tokens. With ``decoded``, the ids are decoded again in the same pass.
     """
-
-    lengths = np.array(list(map(len, token_bytes(definition))), np.int64)
+    table = token_bytes(definition)
+    lengths = np.array(list(map(len, table)), np.int64)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = encoder(definition)
-        for batch in batches:
-            for part, data, offsets in text_slices(batch, "text"):
-                ids = [coder.encode(t) if t else b"" for t in part.column("text").to_pylist()]
-                coder.forget()
-                flat = np.frombuffer(b"".join(ids), "<u4")
-                counts = np.array(list(map(len, ids)), np.int64) // 4
-                byte_starts = np.cumsum(lengths[flat]) - lengths[flat]  # ids cover all bytes in order
-                char_of = np.cumsum((data & 0xC0) != 0x80) - 1
-                begins = np.concatenate([char_of, [0]])[offsets[:-1].clip(max=len(data))]
-                starts = (char_of[byte_starts] - np.repeat(begins, counts)).astype("<u4").tobytes()
-                ends = np.cumsum(counts) * 4
-                yield pa.record_batch(
-                    [part.column("doc_id"), pa.array(ids, pa.binary()), pa.array([starts[e - 4 * n : e] for e, n in zip(ends, counts)], pa.binary())],
-                    schema=ENCODED,
-                )
-
-    return documents.select("doc_id", "text").mapInArrow(encoded, "doc_id long, ids binary, char_starts binary")
+        found = encode_batches(batches, definition, lengths)
+        return decode_batches(found, table) if decoded else found
+
+    return documents.select("doc_id", "text").mapInArrow(
+        encoded, "doc_id long, ids binary, char_starts binary" + ", decoded binary" * decoded
+    )
 
 
 def decode_documents(encoded: DataFrame, definition: str) -> DataFrame:
@@ -172,17 +185,9 @@ def decode_documents(encoded: DataFrame, definition: str) -> DataFrame:
     Bytes are joined before they are read as characters, so characters split over several tokens
     come back whole; cast ``decoded`` to string for the text. Null ids decode to nothing.
     """
-    columns = [c for c in encoded.columns if c != "decoded"]
-    table = token_bytes(definition)
-
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(i, DECODED_ROWS) for whole in batches for i in range(0, whole.num_rows, DECODED_ROWS)):
-            ids = batch.column("ids")
-            texts = [b"".join(map(table.__getitem__, np.frombuffer(i, "<u4").tolist())) for i in (x.as_py() or b"" for x in ids)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
-
-    kept = encoded.select(*columns)
-    return kept.mapInArrow(decoded, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema) + ", decoded binary")
+    table, kept = token_bytes(definition), encoded.drop("decoded")
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
+    return kept.mapInArrow(lambda batches: decode_batches(batches, table), f"{schema}, decoded binary")
 
 
 def tokenizer_folder() -> str:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm import bpe, fingerprints, langid, packing, pii, shingle_join, toxicity
+from shelfline.llm import bpe, fingerprints, langid, line_dedup, packing, pii, shingle_join, toxicity
 from shelfline.llm.sampling import held_out
 from shelfline.sources.tables import read_table
 
@@ -24,15 +24,12 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded by the rank file and decoded again: token count and digests of both."""
     definition = bpe.tokenizer_from_ranks(os.path.join(bpe.tokenizer_folder(), "byte_bpe_50k.tiktoken"))
-    encoded = bpe.encode_documents(read_table(spark, tables_dir, "documents"), definition).select(
+    return bpe.encode_documents(read_table(spark, tables_dir, "documents"), definition, decoded=True).select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         F.crc32("char_starts").alias("char_starts_crc32"),
-        "ids",  # only these travel on to be decoded
-    )
-    return bpe.decode_documents(encoded, definition).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"), "char_starts_crc32"
     )
 
 
@@ -92,3 +89,9 @@ def fingerprinted_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the smallest id it reaches by links of 90 % shared three-word shingles."""
     return shingle_join.join_similar(read_table(spark, tables_dir, "documents"), size=3, percent=90)
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that repeat earlier ones, exactly or with one edit."""
+    cleaned = line_dedup.without_repeated_lines(read_table(spark, tables_dir, "documents"), edits=1)
+    return cleaned.select("doc_id", "removed_lines", "text")

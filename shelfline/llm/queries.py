@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm import bpe, fingerprints, langid, line_dedup, packing, pii, shingle_join, toxicity
+from shelfline.llm import bpe, fingerprints, langid, line_dedup, packing, pii, search, shingle_join, toxicity, window_lm
 from shelfline.llm.sampling import held_out
 from shelfline.sources.tables import read_table
 
@@ -95,3 +95,15 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     """Every document without the lines that repeat earlier ones, exactly or with one edit."""
     cleaned = line_dedup.without_repeated_lines(read_table(spark, tables_dir, "documents"), edits=1)
     return cleaned.select("doc_id", "removed_lines", "text")
+
+
+def pseudo_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well a network that learnt from all documents predicts each one from both sides."""
+    documents = read_table(spark, tables_dir, "documents")
+    return window_lm.score_documents(documents, window_lm.learn_windows(documents))
+
+
+def best_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hundredth document, the ten others that match its whole text best."""
+    documents = read_table(spark, tables_dir, "documents")
+    return search.search_similar(documents, documents.where("doc_id % 100 = 0"), k=10)

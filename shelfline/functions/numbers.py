@@ -11,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, digits with at most one decimal point, optional exponent; nothing else, no spaces.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -37,7 +37,7 @@ def whole_number(c: Column | str) -> Column:
     """
     c = _col(c)
     # Keep the sign and the integer digits, with a leading 0 so that '.5' and '-.5' become 0.
-    integer_part = F.regexp_replace(c, r"^(?<sign>[+-]?)(?<digits>[0-9]*)(\.[0-9]*)?$", "${sign}0${digits}")
+    integer_part = F.regexp_replace(c, r"^(?<sign>[+-]?)(?<digits>[0-9]*)(\.[0-9]*)?\z", "${sign}0${digits}")
     return (
         F.when(c.rlike(_PLAIN_NUMBER), integer_part.try_cast("bigint"))
         .when(is_decimal_number(c), c.try_cast("decimal(38,18)").try_cast("bigint"))

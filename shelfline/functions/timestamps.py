@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 TIMESTAMP_TEXT = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
     r"(?:[T ]([0-9]{2}:[0-9]{2})(:[0-9]{2}(?:\.[0-9]+)?)?)?"
-    r"(?:Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(?:Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 # The range a nanosecond-precision 64-bit timestamp can hold, by whole days.
 EARLIEST_DATE = "1677-09-22"

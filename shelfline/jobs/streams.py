@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.jobs.feed_sql import ts, whole
 from shelfline.session import job_dir
 from shelfline.sources.tables import TableVersions, read_table
+from shelfline.streaming.ingest import ANY_AGE
 from shelfline.streaming.metrics import start_daily_metrics, start_latest_crawls
 
 
@@ -15,9 +16,9 @@ def feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int
     schema = read_table(spark, tables_dir, "listing_feed").schema
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", "listing_feed*.parquet")
+        .option("maxFileAge", ANY_AGE)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(tables_dir)
+        .parquet(f"{tables_dir.rstrip('/')}/listing_feed*.parquet")  # files, or folders of files
     )
 
 

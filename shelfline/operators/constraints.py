@@ -40,7 +40,7 @@ class BatchRejected(RuntimeError):
 def _decimal_overflow(text: Column, precision: int, scale: int) -> Column:
     """True when number text, rounded half away from zero to ``scale``, needs more integer digits."""
     rounded = F.round(decimal_value(text), scale)
-    return F.abs(rounded) >= F.lit(10 ** (precision - scale))
+    return F.coalesce(F.abs(rounded) >= F.lit(10 ** (precision - scale)), F.lit(True))  # NULL: beyond any decimal
 
 
 def _int_out_of_range(value: Column) -> Column:
@@ -72,7 +72,7 @@ def fit_checks(spec: TableSpec) -> list[tuple[str, Column, Column]]:
         for name in ("discount_percentage", "stocks", "sold_count", "view_count", "total_review"):
             checks.append((name, _int_out_of_range(F.col(name)), F.col(name).cast("string")))
         fav = F.col("favorited_count")
-        bad = fav.isNotNull() & (~is_decimal_number(fav) | _int_out_of_range(_favorited_value(fav)))
+        bad = fav.isNotNull() & (~is_decimal_number(fav) | F.coalesce(_int_out_of_range(_favorited_value(fav)), F.lit(True)))
         checks.append(("favorited_count", bad, fav))
     return checks
 
@@ -265,14 +265,14 @@ def cast_column(spec: TableSpec, name: str) -> Column:
                 _fail(f"column_fit {where}: not a number: ", c)
             )
         return (
-            F.when(value.isNull(), F.lit(None).cast("int"))
+            F.when(c.isNull(), F.lit(None).cast("int"))
             .when(~_int_out_of_range(value), value.cast("int"))
             .otherwise(_fail(f"column_fit {where}: out of INT range: ", c))
             .alias(name)
         )
     if col.type.startswith("decimal"):
         p, s = (int(x) for x in col.type[8:-1].split(","))
-        rounded = F.round(c.cast("decimal(38,18)") if name == "rating" else decimal_value(c), s)
+        rounded = F.round(c.try_cast("decimal(38,18)") if name == "rating" else decimal_value(c), s)
         bad_text = c.isNotNull() & rounded.isNull()
         return (
             F.when(c.isNull(), F.lit(None).cast(col.type))

@@ -141,8 +141,8 @@ def day_batch(feed: DataFrame, day: str, prefix: str = "landing/") -> DataFrame:
 
 
 def feed_date(feed_file: str = "feed_file"):
-    """The day folder of a landing path (``.../YYYY-MM-DD/<file>``) as a DATE."""
-    return F.regexp_extract(F.col(feed_file), r"([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$", 1).try_cast("date")
+    """The day folder of a landing path (``.../YYYY-MM-DD/...``) as a DATE, also of files in folders below it."""
+    return F.regexp_extract(F.col(feed_file), r"(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1).try_cast("date")
 
 
 

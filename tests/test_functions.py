@@ -123,3 +123,10 @@ def test_lenient_timestamp_ignores_session_zone(spark):
 @pytest.mark.parametrize("raw,kept", [("NA", False), ("", False), ("#N/A N/A", False), (" NA", True), ("na", True), ("7", True)])
 def test_missing_tokens(spark, raw, kept):
     assert (one(spark, null_missing_tokens, raw) is not None) == kept
+
+
+def test_a_final_line_feed_is_not_part_of_a_number_or_date(spark):
+    assert one(spark, lenient_whole_number, "125000\n") == 0
+    assert one(spark, lenient_timestamp, "2026-01-01\n") is None
+    with pytest.raises(PySparkException):
+        one(spark, lambda c: strict_whole_number(c, "stocks"), "5\n")

@@ -4,6 +4,8 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from shelfline.jobs import analytics, loads
 from shelfline.operators.constraints import BatchRejected, batch_violations, raise_if_any
 from shelfline.operators.graph import connected_components, resolve_rekeys
@@ -215,9 +217,25 @@ def test_good_batch_passes_and_rating_rounds(spark):
     raise_if_any(batch_violations(None, _batch_products(spark, rating=7.5, name="n" * 500), known), "products")
 
 
-def test_failed_replace_keeps_old_version(spark, sf01, tmp_path):
-    out = str(tmp_path / "wh")
-    # A day with a NULL store id in a product row cannot be cast to the warehouse; the old table stays.
-    before = spark.read.parquet(f"{sf01}/products_current.parquet")
-    after = loads.atomic_table_replace(spark, sf01, day="2026-01-27", out_dir=out)
+def test_failed_replace_keeps_old_version(spark, sf001, tmp_path):
+    tables = str(tmp_path / "tables")
+    for name in ("stores_current", "products_current"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{tables}/{name}.parquet")
+    # Made up for the test: a stock count that no warehouse column can hold.
+    feed = spark.read.parquet(f"{sf001}/listing_feed.parquet").withColumn("stocks", F.lit("2147483648"))
+    feed.write.parquet(f"{tables}/listing_feed.parquet")
+    before = spark.read.parquet(f"{tables}/products_current.parquet")
+    after = loads.atomic_table_replace(spark, tables, out_dir=str(tmp_path / "wh"))
     assert after.exceptAll(before).count() == 0 and before.exceptAll(after).count() == 0
+
+
+def test_replace_gives_the_upserted_table(spark, odd_dir, tmp_path):
+    replaced = loads.atomic_table_replace(spark, odd_dir, out_dir=str(tmp_path / "a"))
+    merged = loads.upsert_products(spark, odd_dir, out_dir=str(tmp_path / "b"))
+    assert replaced.exceptAll(merged).count() == 0 and merged.exceptAll(replaced).count() == 0
+
+
+def test_components_of_a_long_chain(spark):
+    chain = spark.range(1000).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    found = connected_components(chain)
+    assert found.count() == 1001 and found.where("component != 0").count() == 0

@@ -32,15 +32,26 @@ def decimal_value(c: Column | str, precision: int = 38, scale: int = 18) -> Colu
 def whole_number(c: Column | str) -> Column:
     """Number text truncated toward zero as BIGINT; NULL for junk, NULL input or 64-bit overflow.
 
-    Text without an exponent is truncated on its digits, so no rounding can creep in; text with an
-    exponent goes through an exact decimal.
+    All of it works on the digits, so no rounding can creep in: an exponent moves the decimal point.
     """
     c = _col(c)
     # Keep the sign and the integer digits, with a leading 0 so that '.5' and '-.5' become 0.
     integer_part = F.regexp_replace(c, r"^(?<sign>[+-]?)(?<digits>[0-9]*)(\.[0-9]*)?\z", "${sign}0${digits}")
     return (
         F.when(c.rlike(_PLAIN_NUMBER), integer_part.try_cast("bigint"))
-        .when(is_decimal_number(c), c.try_cast("decimal(38,18)").try_cast("bigint"))
+        .when(is_decimal_number(c), _without_exponent(c).try_cast("bigint"))
+    )
+
+
+def _without_exponent(c: Column) -> Column:
+    """The integer part of number text with an exponent, as text; NULL from 20 digits on."""
+    part = lambda i: F.regexp_extract(c, r"^([+-]?)([0-9]*)\.?([0-9]*)[eE]([+-]?[0-9]+)\z", i)
+    digits = F.ltrim(F.concat(part(2), part(3)), F.lit("0"))
+    beyond = F.when(part(4).startswith("-"), -(1 << 30)).otherwise(1 << 30)  # an exponent over 32 bits
+    exponent = F.greatest(F.least(F.coalesce(part(4).try_cast("int"), beyond), F.lit(1 << 30)), F.lit(-(1 << 30)))
+    point = F.length(digits) - F.length(part(3)) + exponent
+    return F.when((digits == "") | (point <= 0), F.lit("0")).when(
+        point < 20, F.concat(part(1), F.rpad(F.substring(digits, F.lit(1), point), point, F.lit("0")))
     )
 
 

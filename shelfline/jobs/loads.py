@@ -20,6 +20,8 @@ from shelfline.operators.reports import validation_report
 from shelfline.plans.loads import Warehouse, load_batch, load_parent_then_child, merge_table, stats_frame
 from shelfline.plans.replay import replay_days
 from shelfline.session import job_dir
+from shelfline.sources.catalog import create_table, default_value
+from shelfline.sources.files import read_feed_files
 from shelfline.sources.tables import read_table
 from shelfline.spec import PRODUCTS, STORES
 
@@ -80,8 +82,12 @@ def replay_feed_history(
     Writes the final stores and products tables and returns one row per day with rows.
     """
     wh = _warehouse(spark, tables_dir, "replay", out_dir)
+    return _replay(wh, read_table(spark, tables_dir, "listing_feed"), first_day, last_day)
+
+
+def _replay(wh: Warehouse, feed: DataFrame, first_day: str, last_day: str) -> DataFrame:
     stores_after, products_after, per_day, batches = replay_days(
-        read_table(spark, tables_dir, "listing_feed"), wh.stores.read(), wh.products.read(), first_day, last_day
+        feed, wh.stores.read(), wh.products.read(), first_day, last_day
     )
     try:
         summary = per_day.cache()
@@ -94,6 +100,56 @@ def replay_feed_history(
     return summary
 
 
+def load_landing_files(
+    spark: SparkSession,
+    landing: str,
+    tables_dir: str,
+    first_day: str = "2026-01-20",
+    last_day: str = "2026-02-18",
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Load the JSON and CSV files of a landing folder, day by day, into the stores and products tables.
+
+    Days load as in ``replay_feed_history``: one with any violation is rejected whole. Columns bind by
+    name and others are ignored; a malformed file, or one without a feed column, fails the job before
+    any write. Missing-value tokens become NULL in CSV files only. Returns the key, name and last
+    update of every row of both tables.
+    """
+    records = read_feed_files(spark, landing, "json", complete=True).unionByName(
+        read_feed_files(spark, landing, "csv", csv_missing_as_null=True)
+    )
+    parsed = job_dir(spark, "landed-records")  # so that every file is parsed once
+    records.withColumnRenamed("record_pos", "feed_pos").write.parquet(parsed)
+    wh = _warehouse(spark, tables_dir, "landing_load", out_dir)
+    _replay(wh, spark.read.parquet(parsed), first_day, last_day)
+    stores, products = wh.stores.read(), wh.products.read()
+    log.info("after loading %s: %s", landing, validation_report(stores, products).first().asDict())
+    rows = lambda table, spec, name: table.select(
+        F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("row_key"), "store_id", F.col(name).alias("name"), "updated_at"
+    )
+    return rows(stores, STORES, "store_name").unionByName(rows(products, PRODUCTS, "name"))
+
+
+def reset_warehouse_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None, prefix: str = "shop_") -> DataFrame:
+    """Publish both warehouse tables empty and create their catalog tables anew; list the columns.
+
+    Later loads write to the same versions, and ``point_table_at`` moves the catalog tables to them.
+    """
+    wh, columns = _warehouse(spark, tables_dir, "reset_tables", out_dir), []
+    for spec in (STORES, PRODUCTS):
+        versions, table = wh.table(spec), f"{prefix}{spec.name}"
+        create_table(spark, spec, table, versions.publish(versions.read().where("false")), replace=True)
+        types = {f.name: f.dataType.simpleString() for f in spark.table(table).schema}
+        columns += [
+            (spec.name, i, c.name, types[c.name], c.max_length, c.not_null, default_value(c))
+            for i, c in enumerate(spec.columns, 1)
+        ]
+    return spark.createDataFrame(
+        columns,
+        "table_name string, position int, column_name string, data_type string, max_length int, required boolean, default_value string",
+    )
+
+
 def upsert_stores(
     spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, clock: str = DEFAULT_CLOCK, out_dir: str | None = None
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from shelfline.spec import TableSpec
+from shelfline.spec import Column, TableSpec
 
 # What each warehouse column holds, for the catalog comments.
 COLUMN_COMMENTS = {
@@ -62,6 +62,13 @@ DEFAULT_ZERO = {
 DEFAULT_NOW = {"created_at", "updated_at"}
 
 
+def default_value(column: Column) -> str | None:
+    """A warehouse column's default as SQL text."""
+    if column.name in DEFAULT_ZERO:
+        return "0.00" if column.type.lower().startswith("decimal") else "0"
+    return "CURRENT_TIMESTAMP" if column.name in DEFAULT_NOW else None
+
+
 def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -71,10 +78,8 @@ def table_ddl(spec: TableSpec, table: str, location: str) -> str:
     cols = []
     for c in spec.columns:
         parts = [f"`{c.name}`", c.type.upper()]
-        if c.name in DEFAULT_ZERO:
-            parts.append("DEFAULT 0")
-        elif c.name in DEFAULT_NOW:
-            parts.append("DEFAULT CAST(current_timestamp() AS TIMESTAMP_NTZ)")
+        if default_value(c):
+            parts.append(f"DEFAULT CAST({default_value(c)} AS {c.type.upper()})")
         if c.name in COLUMN_COMMENTS:
             note = COLUMN_COMMENTS[c.name] + (f" (at most {c.max_length} characters)" if c.max_length else "")
             parts.append(f"COMMENT {_quote(note)}")

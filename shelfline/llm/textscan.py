@@ -19,17 +19,29 @@ BASE_INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
 
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
+class Powers:
+    """Powers of the hash base and of its inverse, modulo 2**64, kept once computed.
 
-def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of the hash base and of its inverse, modulo 2**64."""
-    if len(_powers["up"]) < n:
-        for name, base in (("up", BASE), ("down", BASE_INVERSE)):
-            steps = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
-            steps[0] = 1
-            _powers[name] = np.multiply.accumulate(steps)
-    return _powers["up"][:n], _powers["down"][:n]
+    Code sent to tasks takes this object along without what it keeps, tens of megabytes.
+    """
+
+    def __init__(self):
+        self.up = self.down = np.ones(1, np.uint64)
+
+    def __reduce__(self):
+        return type(self), ()
+
+    def __call__(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first ``n`` of both."""
+        if len(self.up) < n:
+            steps = np.full((2, max(n, SLICE_BYTES + 1)), [[BASE], [BASE_INVERSE]], np.uint64)
+            steps[:, 0] = 1
+            self.up, self.down = np.multiply.accumulate(steps, axis=1)
+        return self.up[:n], self.down[:n]
+
+
+powers = Powers()
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -130,3 +130,11 @@ def test_a_final_line_feed_is_not_part_of_a_number_or_date(spark):
     assert one(spark, lenient_timestamp, "2026-01-01\n") is None
     with pytest.raises(PySparkException):
         one(spark, lambda c: strict_whole_number(c, "stocks"), "5\n")
+
+
+def test_exponents_move_the_decimal_point_without_rounding(spark):
+    from shelfline.functions.numbers import lenient_whole_number
+
+    cases = {"9999999999999999999e-19": 0, "1.250e+05": 125000, "-12.9e0": -12, "0.05e2": 5, "0e99999999999": 0, "1e-99999999999": 0, "9223372036854775807e0": 2**63 - 1, "1e19": 0}
+    rows = spark.createDataFrame([(c,) for c in cases], "c string").select("c", lenient_whole_number("c").alias("v")).collect()
+    assert {r.c: r.v for r in rows} == cases

@@ -168,19 +168,19 @@ def upsert_products(
     return wh.products.read()
 
 
-def load_statistics(
-    spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, clock: str = DEFAULT_CLOCK, out_dir: str | None = None
-) -> DataFrame:
-    """Rows inserted and updated by merging a day's batch into each table."""
-    wh = _warehouse(spark, tables_dir, "load_statistics", out_dir)
-    feed = _day_feed(spark, tables_dir, day)
-    rows = [
-        merge_table(wh, STORES, clean_stores(feed), clock),
-        merge_table(wh, PRODUCTS, clean_products(feed), clock),
-    ]
-    return stats_frame(spark, rows).select(
-        "table_name", F.col("batch_rows").alias("total"), "inserted", "updated"
-    )
+def load_statistics(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Rows that merging a day's batch inserts and updates in each table, from the keys alone."""
+    feed, counts = _day_feed(spark, tables_dir, day), []
+    for spec, clean in ((STORES, clean_stores), (PRODUCTS, clean_products)):
+        stored = read_table(spark, tables_dir, f"{spec.name}_current").select(spec.key, F.lit(True).alias("known"))
+        batch = clean(feed).select(spec.key).join(stored, spec.key, "left")
+        total, updated = F.count(F.lit(1)), F.count("known")
+        counts.append(
+            batch.agg(total.alias("total"), (total - updated).alias("inserted"), updated.alias("updated")).select(
+                F.lit(spec.name).alias("table_name"), "total", "inserted", "updated"
+            )
+        )
+    return counts[0].unionByName(counts[1])
 
 
 def stamp_audit_columns(

@@ -31,11 +31,3 @@ def first_row_per_key(
     return df.groupBy(*keys).agg(first).select(
         *[F.col(k) for k in keys], *[F.col(f"_first.{c}").alias(c) for c in order + payload]
     ).select(*df.columns)
-
-
-def dropped_rows_per_group(df: DataFrame, group: Sequence[str], key: str) -> DataFrame:
-    """Rows of each group that deduplication on ``group + key`` drops (records minus distinct keys)."""
-    per_key = df.groupBy(*group, key).agg(F.count(F.lit(1)).alias("_n"))
-    return per_key.groupBy(*group).agg(
-        F.sum("_n").alias("records"), F.count(F.lit(1)).alias("kept")
-    ).withColumn("dropped", F.col("records") - F.col("kept"))

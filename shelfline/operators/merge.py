@@ -83,16 +83,6 @@ def stamp_audit(batch: DataFrame, stored: DataFrame, spec: TableSpec, clock) ->
     )
 
 
-def load_statistics_row(table: str, batch_rows: int, inserted: int, rows_after: int) -> dict:
-    return {
-        "table_name": table,
-        "batch_rows": int(batch_rows),
-        "inserted": int(inserted),
-        "updated": int(batch_rows) - int(inserted),
-        "rows_after": int(rows_after),
-    }
-
-
 def cascade_delete(
     stores: DataFrame, products: DataFrame, store_ids: DataFrame
 ) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -74,9 +74,6 @@ class TableVersions:
         published = self._published()
         return published[-1] if published else None
 
-    def has_tag(self, tag: str) -> bool:
-        return any(t == tag for _, t in self._published())
-
     def current_path(self) -> str:
         latest = self.latest()
         if latest is None:

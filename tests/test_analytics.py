@@ -2,6 +2,7 @@
 near-duplicate names against a brute-force pairwise comparison."""
 
 import itertools
+import random
 import re
 
 import pytest
@@ -100,3 +101,23 @@ def test_near_duplicates_match_pairwise_comparison(spark):
                 linked |= {a, b}
     assert set(got) | {v for v in got.values()} == linked
     assert got == {"p2": "p1", "p3": "p1", "p7": "p6"}
+
+
+def test_near_duplicates_miss_no_pair(spark):
+    # Made-up names: a few base names with letters changed, over three stores.
+    draw = random.Random(5)
+    bases = ["".join(draw.choice("abcdefg  ") for _ in range(draw.randint(6, 60))) for _ in range(25)]
+    rows = []
+    for i in range(400):
+        name = list(draw.choice(bases))
+        for _ in range(draw.randint(0, 3)):
+            name[draw.randrange(len(name))] = draw.choice("abcdefgxyz")
+        rows.append((f"s{draw.randint(1, 3)}", f"p{i:03d}", "".join(name)))
+    expected = {}
+    for (s, a, x), (t, b, y) in itertools.combinations(rows, 2):
+        x, y = _shingles(_norm(x)), _shingles(_norm(y))
+        if s == t and len(x & y) >= 0.8 * len(x | y):
+            expected.setdefault(b, (a, len(x & y) / len(x | y)))
+    got = near_duplicate_names(spark.createDataFrame(rows, "store_id string, id string, name string"), threshold=0.8)
+    assert len(expected) > 100
+    assert {r.id: (r.duplicate_of, r.similarity) for r in got.collect()} == expected

@@ -64,6 +64,12 @@ CASES = [
 ]
 
 
+def test_repeated_database_export_replaces_the_content(spark, sf01):
+    url = exports.in_process_database_url()
+    counts = [exports.jdbc_bulk_export(spark, sf01, url=url).count() for _ in range(2)]
+    assert counts[0] == counts[1] > 0
+
+
 @pytest.mark.parametrize("job,query", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, data_root, scale, job, query):

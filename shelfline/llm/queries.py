@@ -92,8 +92,8 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines that repeat earlier ones, exactly or with one edit."""
-    cleaned = line_dedup.without_repeated_lines(read_table(spark, tables_dir, "documents"), edits=1)
+    """Every document without the lines that repeat earlier ones, exactly or with a few edits."""
+    cleaned = line_dedup.without_repeated_lines(read_table(spark, tables_dir, "documents"))
     return cleaned.select("doc_id", "removed_lines", "text")
 
 

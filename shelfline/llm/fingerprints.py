@@ -4,6 +4,9 @@ Each paragraph's digest is added to three cells of a small table, as a count, a
 a sum of check values. Subtracting two tables leaves the paragraphs that only one text has. Peeling
 recovers them: a cell with a single digest gives it away, and taking it out of its other cells
 uncovers more. Where that gets stuck, both texts are sketched again with twice the cells.
+
+Paragraphs are also cut at places that only the bytes just before decide, so that what two versions
+share gives equal digests in texts without line feeds, full stops or spaces too.
 """
 
 from __future__ import annotations
@@ -21,10 +24,12 @@ PER_HASH = 5  # cells for each of the three hash functions in a stored fingerpri
 HASHES = 3
 CELL = np.dtype([("count", "<u4"), ("digests", "<u8"), ("checks", "<u4")])
 CHECK = np.uint64(0xA0761D6478BD642F)
+CUT_BY = 8  # bytes that decide whether a paragraph is cut after them
+CUT_AMONG = 32  # places of which the one with the least hash may be cut
 
 
 def paragraph_digests(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and digest of every paragraph, long ones cut after each sentence.
+    """Text number and digest of every paragraph, cut after each sentence and at places chosen by hash.
 
     A paragraph that a text repeats gets another digest each time, so that none cancels out.
     """
@@ -32,6 +37,7 @@ def paragraph_digests(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray
     stop = (data == 10) | (((data == 46) | (data == 33) | (data == 63)) & ((after == 32) | (after == 10)))
     edge = np.zeros(len(data) + 1, bool)
     edge[1:] = stop
+    edge[content_cuts(data, offsets)] = True
     edge[offsets] = True
     edges = np.flatnonzero(edge)
     starts, ends = edges[:-1], edges[1:]
@@ -45,6 +51,20 @@ def paragraph_digests(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray
     return text, mix(digest + again.astype(np.uint64) * CHECK)
 
 
+def content_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Places whose hash is the least among those around, equal ones included, so that repetitive texts have some too."""
+    begins = np.arange(max(0, len(data) - CUT_BY + 1))
+    digest = range_hashes(data, begins, begins + CUT_BY)
+    least, width = digest, 1
+    while width < CUT_AMONG and len(least) > width:
+        least, width = np.minimum(least[:-width], least[width:]), 2 * width
+    if width < CUT_AMONG:
+        return begins[:0]
+    first = np.flatnonzero(digest[CUT_AMONG // 2 :][: len(least)] == least)
+    text_end = offsets[np.searchsorted(offsets, first, "right")]
+    return first[first + CUT_AMONG - 1 + CUT_BY <= text_end] + CUT_AMONG // 2 + CUT_BY  # other texts decide nothing
+
+
 def cells_of(digest: np.ndarray, per_hash: int) -> list[np.ndarray]:
     spread = mix(digest ^ CHECK)
     return [(spread >> np.uint64(20 * i) & np.uint64(0xFFFFF)).astype(np.int64) % per_hash + i * per_hash for i in range(HASHES)]

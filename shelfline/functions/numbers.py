@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 # Optional sign, digits with at most one decimal point, optional exponent; nothing else, no spaces.
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-_PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+# The usual form: digits before the point and no exponent.
+_WITH_WHOLE_PART = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -35,24 +36,23 @@ def whole_number(c: Column | str) -> Column:
     All of it works on the digits, so no rounding can creep in: an exponent moves the decimal point.
     """
     c = _col(c)
-    # Keep the sign and the integer digits, with a leading 0 so that '.5' and '-.5' become 0.
-    integer_part = F.regexp_replace(c, r"^(?<sign>[+-]?)(?<digits>[0-9]*)(\.[0-9]*)?\z", "${sign}0${digits}")
     return (
-        F.when(c.rlike(_PLAIN_NUMBER), integer_part.try_cast("bigint"))
-        .when(is_decimal_number(c), _without_exponent(c).try_cast("bigint"))
+        F.when(c.rlike(_WITH_WHOLE_PART), F.substring_index(c, ".", 1).try_cast("bigint"))
+        .when(is_decimal_number(c), _moved_point(c).try_cast("bigint"))
     )
 
 
-def _without_exponent(c: Column) -> Column:
-    """The integer part of number text with an exponent, as text; NULL from 20 digits on."""
-    part = lambda i: F.regexp_extract(c, r"^([+-]?)([0-9]*)\.?([0-9]*)[eE]([+-]?[0-9]+)\z", i)
-    digits = F.ltrim(F.concat(part(2), part(3)), F.lit("0"))
-    beyond = F.when(part(4).startswith("-"), -(1 << 30)).otherwise(1 << 30)  # an exponent over 32 bits
-    exponent = F.greatest(F.least(F.coalesce(part(4).try_cast("int"), beyond), F.lit(1 << 30)), F.lit(-(1 << 30)))
-    point = F.length(digits) - F.length(part(3)) + exponent
-    return F.when((digits == "") | (point <= 0), F.lit("0")).when(
-        point < 20, F.concat(part(1), F.rpad(F.substring(digits, F.lit(1), point), point, F.lit("0")))
-    )
+def _moved_point(c: Column) -> Column:
+    """The integer part of number text with an exponent, as text of at most 20 digits and a sign.
+
+    ``rpad`` both cuts the digits at the moved point and fills them up to it. Twenty digits without a
+    leading zero are beyond 64 bits whatever follows, so longer numbers need no more.
+    """
+    digits = F.regexp_replace(c, r"^[+-]?[0.]*|\.|[eE].*", "")
+    decimals = F.length(F.regexp_extract(c, r"\.([0-9]*)", 1))
+    exponent = F.coalesce(F.regexp_extract(c, r"[eE](.*)", 1).try_cast("double"), F.lit(0.0))
+    point = F.greatest(F.least(F.length(digits) - decimals + exponent, F.lit(20.0)), F.lit(0.0)).cast("int")
+    return F.concat(F.when(c.startswith("-"), "-0").otherwise("0"), F.rpad(digits, point, F.lit("0")))
 
 
 def lenient_whole_number(c: Column | str) -> Column:
@@ -63,15 +63,8 @@ def lenient_whole_number(c: Column | str) -> Column:
 def strict_whole_number(c: Column | str, name: str) -> Column:
     """Counts: NULL gives 0, number text truncates toward zero, any other text fails the job."""
     c = _col(c)
-    value = whole_number(c)
-    return (
-        F.when(c.isNull(), F.lit(0).cast("bigint"))
-        .when(value.isNotNull(), value)
-        .otherwise(
-            F.raise_error(F.concat(F.lit(f"strict integer column {name}: not a number: '"), c, F.lit("'")))
-        )
-        .cast("bigint")
-    )
+    junk = F.raise_error(F.concat(F.lit(f"strict integer column {name}: not a number: '"), c, F.lit("'")))
+    return F.coalesce(F.when(c.isNull(), F.lit(0).cast("bigint")), whole_number(c), junk.cast("bigint"))
 
 
 def strict_decimal_double(c: Column | str, name: str, default: float = 0.0) -> Column:

@@ -2,9 +2,11 @@
 
 from shelfline.functions.numbers import (
     DECIMAL_NUMBER,
+    count_or_null,
     decimal_value,
     is_decimal_number,
     lenient_whole_number,
+    rating_or_null,
     strict_decimal_double,
     strict_whole_number,
     whole_number,
@@ -18,6 +20,7 @@ __all__ = [
     "MISSING_TOKENS",
     "WHITESPACE_RUN",
     "clean_text",
+    "count_or_null",
     "decimal_value",
     "fill_null",
     "is_blank",
@@ -25,6 +28,7 @@ __all__ = [
     "lenient_timestamp",
     "lenient_whole_number",
     "null_missing_tokens",
+    "rating_or_null",
     "strict_decimal_double",
     "strict_whole_number",
     "upper_label",

@@ -60,11 +60,23 @@ def lenient_whole_number(c: Column | str) -> Column:
     return F.coalesce(whole_number(c), F.lit(0).cast("bigint"))
 
 
+def count_or_null(c: Column | str) -> Column:
+    """Counts that may hold junk: NULL gives 0, number text truncates toward zero, any other text gives NULL."""
+    c = _col(c)
+    return F.coalesce(F.when(c.isNull(), F.lit(0).cast("bigint")), whole_number(c))
+
+
 def strict_whole_number(c: Column | str, name: str) -> Column:
-    """Counts: NULL gives 0, number text truncates toward zero, any other text fails the job."""
+    """Counts: as ``count_or_null``, but text that is no number fails the job."""
     c = _col(c)
     junk = F.raise_error(F.concat(F.lit(f"strict integer column {name}: not a number: '"), c, F.lit("'")))
-    return F.coalesce(F.when(c.isNull(), F.lit(0).cast("bigint")), whole_number(c), junk.cast("bigint"))
+    return F.coalesce(count_or_null(c), junk.cast("bigint"))
+
+
+def rating_or_null(c: Column | str, default: float = 0.0) -> Column:
+    """Ratings that may hold junk: NULL gives the default, number text its value, any other text gives NULL."""
+    c = _col(c)
+    return F.when(c.isNull(), F.lit(default).cast("double")).when(is_decimal_number(c), c.try_cast("double"))
 
 
 def strict_decimal_double(c: Column | str, name: str, default: float = 0.0) -> Column:

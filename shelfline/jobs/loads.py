@@ -95,8 +95,7 @@ def _replay(wh: Warehouse, feed: DataFrame, first_day: str, last_day: str) -> Da
         wh.stores.publish(stores_after.drop("_change"))
         wh.products.publish(products_after.drop("_change"))
     finally:
-        for b in batches:
-            b.unpersist()
+        batches.release()
     return summary
 
 
@@ -155,7 +154,7 @@ def upsert_stores(
 ) -> DataFrame:
     """Merge a day's clean stores into the stores table; write and return the merged table."""
     wh = _warehouse(spark, tables_dir, "upsert_stores", out_dir)
-    merge_table(wh, STORES, clean_stores(_day_feed(spark, tables_dir, day)), clock)
+    merge_table(wh, STORES, cast_to_target(clean_stores(_day_feed(spark, tables_dir, day)), STORES), clock)
     return wh.stores.read()
 
 
@@ -164,7 +163,7 @@ def upsert_products(
 ) -> DataFrame:
     """Merge a day's clean products into the products table; write and return the merged table."""
     wh = _warehouse(spark, tables_dir, "upsert_products", out_dir)
-    merge_table(wh, PRODUCTS, clean_products(_day_feed(spark, tables_dir, day)), clock)
+    merge_table(wh, PRODUCTS, cast_to_target(clean_products(_day_feed(spark, tables_dir, day)), PRODUCTS), clock)
     return wh.products.read()
 
 
@@ -244,7 +243,7 @@ def atomic_table_replace(
     wh = _warehouse(spark, tables_dir, "atomic_replace", out_dir)
     try:
         batch = clean_products(_day_feed(spark, tables_dir, day))
-        merge_table(wh, PRODUCTS, batch, clock)
+        merge_table(wh, PRODUCTS, cast_to_target(batch, PRODUCTS), clock)
     except Exception as err:  # the old version stays current; report what a reader sees
         log.warning("products replace failed, previous version kept: %s", err)
     return wh.products.read()

@@ -47,6 +47,11 @@ def _int_out_of_range(value: Column) -> Column:
     return (value < F.lit(INT_MIN)) | (value > F.lit(INT_MAX))
 
 
+def _bad_count(value: Column) -> Column:
+    """True beyond 32 bits, and for junk that lenient cleaning left as NULL."""
+    return F.coalesce(_int_out_of_range(value), F.lit(True))
+
+
 def _favorited_value(text: Column) -> Column:
     """Favourite counts round half to even, as a float-to-integer column assignment does."""
     return F.bround(decimal_value(text), 0)
@@ -65,14 +70,14 @@ def fit_checks(spec: TableSpec) -> list[tuple[str, Column, Column]]:
             bad = c.isNotNull() & (~is_decimal_number(c) | _decimal_overflow(c, p, s))
             checks.append((name, bad, c))
         for name in ("store_active_product_count", "store_count"):
-            checks.append((name, _int_out_of_range(F.col(name)), F.col(name).cast("string")))
+            checks.append((name, _bad_count(F.col(name)), F.col(name).cast("string")))
     if spec is PRODUCTS:
         rating = F.col("rating")
-        checks.append(("rating", F.abs(F.round(rating, 2)) >= 10, rating.cast("string")))
+        checks.append(("rating", F.coalesce(F.abs(F.round(rating, 2)) >= 10, F.lit(True)), rating.cast("string")))
         for name in ("discount_percentage", "stocks", "sold_count", "view_count", "total_review"):
-            checks.append((name, _int_out_of_range(F.col(name)), F.col(name).cast("string")))
+            checks.append((name, _bad_count(F.col(name)), F.col(name).cast("string")))
         fav = F.col("favorited_count")
-        bad = fav.isNotNull() & (~is_decimal_number(fav) | F.coalesce(_int_out_of_range(_favorited_value(fav)), F.lit(True)))
+        bad = fav.isNotNull() & (~is_decimal_number(fav) | _bad_count(_favorited_value(fav)))
         checks.append(("favorited_count", bad, fav))
     return checks
 
@@ -103,43 +108,13 @@ def _explode_checks(batch: DataFrame, spec: TableSpec, checks, per: Sequence[str
 
 
 def _not_null_checks(batch: DataFrame, spec: TableSpec):
-    return [
-        ("not_null", c.name, F.col(c.name).isNull(), F.col(c.name))
-        for c in spec.columns
-        if c.not_null and c.name in batch.columns
-    ]
+    present = set(batch.columns)
+    return [("not_null", c.name, F.col(c.name).isNull(), F.col(c.name)) for c in spec.columns if c.not_null and c.name in present]
 
 
 def _fit_checks(batch: DataFrame, spec: TableSpec):
-    return [("column_fit", n, bad, v) for n, bad, v in fit_checks(spec) if n in batch.columns]
-
-
-_RAW_NUMBER_COLUMNS = {
-    "stores": ("s", STORES, ("store_active_product_count", "store_count")),
-    "products": ("p", PRODUCTS, ("discount_percentage", "stocks", "sold_count", "view_count", "total_review", "rating")),
-}
-
-
-def _raw_number_bad(struct: str, column: str):
-    from shelfline.functions import whole_number
-
-    c = F.col(f"{struct}.{column}")
-    return c.isNotNull() & (~is_decimal_number(c) if column == "rating" else whole_number(c).isNull())
-
-
-def raw_number_violations(split: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Kept raw records whose count or rating text is not a number (or overflows 64 bits).
-
-    Cleaning would stop the job on such a record; checked on the raw text first, a load can reject
-    the batch instead, naming the column. ``split`` is the output of ``normalize.split_source``.
-    """
-    per = list(per)
-    parts = []
-    for side, (struct, spec, columns) in _RAW_NUMBER_COLUMNS.items():
-        rows = split.where(F.col("side") == side).select(*per, F.col(f"{struct}.{spec.key}").alias(spec.key), struct)
-        checks = [("column_fit", c, _raw_number_bad(struct, c), F.col(f"{struct}.{c}")) for c in columns]
-        parts.append(_explode_checks(rows, spec, checks, per))
-    return parts[0].unionByName(parts[1])
+    present = set(batch.columns)
+    return [("column_fit", n, bad, v) for n, bad, v in fit_checks(spec) if n in present]
 
 
 def not_null_violations(batch: DataFrame, spec: TableSpec, per: Sequence[str] = ()) -> DataFrame:
@@ -293,3 +268,34 @@ def cast_column(spec: TableSpec, name: str) -> Column:
 def cast_to_target(batch: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
     """Cast a cleaned batch to the warehouse types of ``spec`` (audit columns excluded)."""
     return batch.select(*keep, *[cast_column(spec, n) for n in spec.batch_names])
+
+
+BROKEN = "_broken"
+
+
+def screen(clean: DataFrame, spec: TableSpec, per: Sequence[str] = ()) -> DataFrame:
+    """Leniently cleaned rows in warehouse types, each with the row rules it breaks in ``_broken``.
+
+    ``_broken`` lists ``(rule, column_name)`` and is empty for a row the table can take. Nothing fails
+    the job: what does not fit its type is NULL in a row that names the column. Foreign keys are
+    not row rules: a feed record holds its store, so a batch brings every store its products name.
+    """
+    checks = _not_null_checks(clean, spec) + _fit_checks(clean, spec)
+    broken = F.array(*[F.when(bad, F.struct(F.lit(rule).alias("rule"), F.lit(name).alias("column_name"))) for rule, name, bad, _ in checks])
+    return clean.select(*per, *[_fitted(spec, n) for n in spec.batch_names], F.array_compact(broken).alias(BROKEN))
+
+
+def _fitted(spec: TableSpec, name: str) -> Column:
+    kind, c = spec.column(name).type, F.col(name)
+    if name == "favorited_count":
+        c = _favorited_value(c)
+    elif kind.startswith("decimal"):
+        scale = int(kind[8:-1].split(",")[1])
+        c = F.round(c.try_cast("decimal(38,18)") if name == "rating" else decimal_value(c), scale)
+    return (c if kind == "string" else c.try_cast(kind)).alias(name)
+
+
+def broken_rules(screened: DataFrame, spec: TableSpec, per: Sequence[str] = ()) -> DataFrame:
+    """One row per screened row and rule it breaks: ``per..., rule, table_name, column_name, row_key``."""
+    hits = screened.select(*per, F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("row_key"), F.explode(BROKEN).alias("b"))
+    return hits.select(*per, "b.rule", "table_name", "b.column_name", "row_key")

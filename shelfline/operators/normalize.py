@@ -15,9 +15,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfline.functions import (
     clean_text,
+    count_or_null,
     fill_null,
     lenient_timestamp,
     lenient_whole_number,
+    rating_or_null,
     strict_decimal_double,
     strict_whole_number,
     upper_label,
@@ -64,8 +66,15 @@ def project_product_columns(df: DataFrame, keep: Sequence[str] = ()) -> DataFram
     return _project(df, PRODUCT_SOURCE_COLUMNS, PRODUCT_RENAMES, keep)
 
 
-def store_rules(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Per-row store cleaning on projected, deduplicated rows."""
+def _count(name: str, strict: bool):
+    return (strict_whole_number(name, name) if strict else count_or_null(name)).alias(name)
+
+
+def store_rules(df: DataFrame, keep: Sequence[str] = (), strict: bool = True) -> DataFrame:
+    """Per-row store cleaning on projected, deduplicated rows.
+
+    A count that is no number fails the job, or without ``strict`` becomes NULL.
+    """
     c = F.col
     return df.select(
         *[c(k) for k in keep],
@@ -73,9 +82,7 @@ def store_rules(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         c("store_url"),
         upper_label(clean_text(fill_null("store_name", UNKNOWN))).alias("store_name"),
         clean_text("store_description").alias("store_description"),
-        strict_whole_number("store_active_product_count", "store_active_product_count").alias(
-            "store_active_product_count"
-        ),
+        _count("store_active_product_count", strict),
         fill_null("store_location_province", UNKNOWN).alias("store_location_province"),
         fill_null("store_location_city", UNKNOWN).alias("store_location_city"),
         c("store_location_latitude"),
@@ -84,14 +91,17 @@ def store_rules(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         c("store_image_avatar"),
         c("store_image_header"),
         *[lenient_timestamp(t).alias(t) for t in STORE_TIMESTAMP_COLUMNS],
-        strict_whole_number("store_count", "store_count").alias("store_count"),
+        _count("store_count", strict),
     )
 
 
-def product_rules(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Per-row product cleaning on projected, deduplicated rows."""
+def product_rules(df: DataFrame, keep: Sequence[str] = (), strict: bool = True) -> DataFrame:
+    """Per-row product cleaning on projected, deduplicated rows.
+
+    A count or rating that is no number fails the job, or without ``strict`` becomes NULL.
+    """
     c = F.col
-    counts = {k: strict_whole_number(k, k).alias(k) for k in PRODUCT_COUNT_COLUMNS}
+    counts = {k: _count(k, strict) for k in PRODUCT_COUNT_COLUMNS}
     prices = {k: lenient_whole_number(k).alias(k) for k in PRICE_COLUMNS}
     times = {k: lenient_timestamp(k).alias(k) for k in PRODUCT_TIMESTAMP_COLUMNS}
     rules = {
@@ -104,7 +114,7 @@ def product_rules(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "url": fill_null("url", "").alias("url"),
         "image_large": c("image_large"),
         "image_small": c("image_small"),
-        "rating": strict_decimal_double("rating", "rating").alias("rating"),
+        "rating": (strict_decimal_double("rating", "rating") if strict else rating_or_null("rating")).alias("rating"),
         "favorited_count": c("favorited_count"),
         "item_condition": upper_label("item_condition").alias("item_condition"),
         "source": c("source"),
@@ -175,17 +185,17 @@ def split_source(feed: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return tagged.groupBy(*per, "side", "key").agg(first).select(*per, "side", "_first.s", "_first.p")
 
 
-def stores_from_split(split: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def stores_from_split(split: DataFrame, per: Sequence[str] = (), strict: bool = True) -> DataFrame:
     """The clean store batch from ``split_source`` rows."""
     raw = split.where(F.col("side") == "stores").select(
         *per, *[F.col(f"s.{c}").alias(STORE_RENAMES.get(c, c)) for c in STORE_SOURCE_COLUMNS]
     )
-    return store_rules(raw, keep=list(per))
+    return store_rules(raw, keep=list(per), strict=strict)
 
 
-def products_from_split(split: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def products_from_split(split: DataFrame, per: Sequence[str] = (), strict: bool = True) -> DataFrame:
     """The clean product batch from ``split_source`` rows."""
     raw = split.where(F.col("side") == "products").select(
         *per, *[F.col(f"p.{c}").alias(PRODUCT_RENAMES.get(c, c)) for c in PRODUCT_SOURCE_COLUMNS]
     )
-    return product_rules(raw, keep=list(per))
+    return product_rules(raw, keep=list(per), strict=strict)

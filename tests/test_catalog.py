@@ -1,6 +1,7 @@
 """Catalog tables of the warehouse: types, defaults, comments and switching versions."""
 
 from shelfline.jobs.loads import reset_warehouse_tables
+from shelfline.operators.constraints import cast_to_target
 from shelfline.plans.loads import Warehouse, merge_table
 from shelfline.operators.normalize import clean_stores, day_batch
 from shelfline.session import job_dir
@@ -19,7 +20,8 @@ def test_catalog_table_follows_published_versions(spark, sf01):
     assert "UNKNOWN" in comments["store_name"] and "255" in comments["store_name"]
     before = table.count()
 
-    merge_table(wh, STORES, clean_stores(day_batch(spark.read.parquet(f"{sf01}/listing_feed.parquet"), "2026-01-20")), "2026-03-01 00:00:00")
+    batch = clean_stores(day_batch(spark.read.parquet(f"{sf01}/listing_feed.parquet"), "2026-01-20"))
+    merge_table(wh, STORES, cast_to_target(batch, STORES), "2026-03-01 00:00:00")
     point_table_at(spark, "shop_stores", wh.stores.current_path())
     after = spark.table("shop_stores")
     assert after.count() >= before

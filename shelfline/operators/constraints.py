@@ -17,12 +17,13 @@ Rules (per cleaned, deduplicated batch):
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions import decimal_value, is_decimal_number
-from shelfline.spec import PRODUCTS, STORES, TableSpec
+from shelfline.spec import PRODUCTS, SPECS, STORES, TableSpec
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
@@ -33,6 +34,7 @@ class BatchRejected(RuntimeError):
     def __init__(self, table: str, summary: list[tuple[str, str, str, int]]):
         self.table = table
         self.summary = summary
+        self.sizes: dict[str, int] = {}  # rows of the rejected batch by table, where they are known
         detail = "; ".join(f"{rule} on {tbl}.{col}: {n} row(s)" for rule, tbl, col, n in summary)
         super().__init__(f"batch rejected for {table}: {detail}")
 
@@ -280,9 +282,17 @@ def screen(clean: DataFrame, spec: TableSpec, per: Sequence[str] = ()) -> DataFr
     the job: what does not fit its type is NULL in a row that names the column. Foreign keys are
     not row rules: a feed record holds its store, so a batch brings every store its products name.
     """
-    checks = _not_null_checks(clean, spec) + _fit_checks(clean, spec)
-    broken = F.array(*[F.when(bad, F.struct(F.lit(rule).alias("rule"), F.lit(name).alias("column_name"))) for rule, name, bad, _ in checks])
-    return clean.select(*per, *[_fitted(spec, n) for n in spec.batch_names], F.array_compact(broken).alias(BROKEN))
+    return clean.select(*per, *_screened_columns(spec.name))
+
+
+@cache
+def _screened_columns(table: str) -> tuple[Column, ...]:
+    """Built once, as the cleaning rules are."""
+    spec = SPECS[table]
+    checks = [("not_null", c.name, F.col(c.name).isNull()) for c in spec.columns if c.not_null]
+    checks += [("column_fit", name, bad) for name, bad, _ in fit_checks(spec)]
+    broken = F.array(*[F.when(bad, F.struct(F.lit(rule).alias("rule"), F.lit(name).alias("column_name"))) for rule, name, bad in checks])
+    return *[_fitted(spec, n) for n in spec.batch_names], F.array_compact(broken).alias(BROKEN)
 
 
 def _fitted(spec: TableSpec, name: str) -> Column:

@@ -44,11 +44,10 @@ def upsert(
     extra = [c for c in (clock, insert_clock) if isinstance(c, str) and c in batch.columns]
     now = F.col(f"b.{clock}") if clock in extra else clock_literal(clock)
     first = F.col(f"b.{insert_clock}") if insert_clock in extra else now
-    t = target.select(*spec.names).withColumn("_in_table", F.lit(True))
-    b = batch.select(*spec.batch_names, *extra).withColumn("_in_batch", F.lit(True))
+    t = target.select(*spec.names, F.lit(True).alias("_in_table"))
+    b = batch.select(*spec.batch_names, *extra, F.lit(True).alias("_in_batch"))
     j = t.alias("t").join(b.alias("b"), on=key, how="full")
-    in_t = F.coalesce(F.col("_in_table"), F.lit(False))
-    in_b = F.coalesce(F.col("_in_batch"), F.lit(False))
+    in_t, in_b = F.col("_in_table").isNotNull(), F.col("_in_batch").isNotNull()
     out = []
     for name in spec.names:
         if name == key:

@@ -8,8 +8,9 @@ conversion, so junk in a dropped duplicate never fails a strict conversion.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -75,9 +76,15 @@ def store_rules(df: DataFrame, keep: Sequence[str] = (), strict: bool = True) ->
 
     A count that is no number fails the job, or without ``strict`` becomes NULL.
     """
+    return df.select(*keep, *_store_columns(strict))
+
+
+# The rule columns are built once and serve every batch: a stream loads file after file, and building
+# them takes longer than loading a small file.
+@cache
+def _store_columns(strict: bool) -> tuple[Column, ...]:
     c = F.col
-    return df.select(
-        *[c(k) for k in keep],
+    return (
         c("store_id"),
         c("store_url"),
         upper_label(clean_text(fill_null("store_name", UNKNOWN))).alias("store_name"),
@@ -100,6 +107,11 @@ def product_rules(df: DataFrame, keep: Sequence[str] = (), strict: bool = True)
 
     A count or rating that is no number fails the job, or without ``strict`` becomes NULL.
     """
+    return df.select(*keep, *_product_columns(strict))
+
+
+@cache
+def _product_columns(strict: bool) -> tuple[Column, ...]:
     c = F.col
     counts = {k: _count(k, strict) for k in PRODUCT_COUNT_COLUMNS}
     prices = {k: lenient_whole_number(k).alias(k) for k in PRICE_COLUMNS}
@@ -123,7 +135,7 @@ def product_rules(df: DataFrame, keep: Sequence[str] = (), strict: bool = True)
         **times,
     }
     names = [PRODUCT_RENAMES.get(n, n) for n in PRODUCT_SOURCE_COLUMNS]
-    return df.select(*[c(k) for k in keep], *[rules[n] for n in names])
+    return tuple(rules[n] for n in names)
 
 
 def clean_stores(feed: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -160,6 +172,18 @@ def _text_struct(columns: Sequence[str]) -> StructType:
     return StructType([StructField(c, StringType(), True) for c in columns])
 
 
+@cache
+def _sides() -> Column:
+    """A record as two rows ``t``: one for its store and one for its product."""
+    store_t, product_t = _text_struct(STORE_SOURCE_COLUMNS), _text_struct(PRODUCT_SOURCE_COLUMNS)
+    store, product = F.struct(*STORE_SOURCE_COLUMNS), F.struct(*PRODUCT_SOURCE_COLUMNS)
+    sides = F.array(
+        F.struct(F.lit("stores").alias("side"), F.col("store_id").alias("key"), store.alias("s"), F.lit(None).cast(product_t).alias("p")),
+        F.struct(F.lit("products").alias("side"), F.col("id").alias("key"), F.lit(None).cast(store_t).alias("s"), product.alias("p")),
+    )
+    return F.explode(sides).alias("t")
+
+
 def split_source(feed: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """First raw row per side and key from one scan and one shuffle of the feed.
 
@@ -173,22 +197,21 @@ def split_source(feed: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     per = list(per)
     require_columns(feed, list(dict.fromkeys(STORE_SOURCE_COLUMNS + PRODUCT_SOURCE_COLUMNS)))
     order = [c for c in ORDER_COLUMNS if c not in per]
-    store_t, product_t = _text_struct(STORE_SOURCE_COLUMNS), _text_struct(PRODUCT_SOURCE_COLUMNS)
-    store = F.struct(*[F.col(c) for c in STORE_SOURCE_COLUMNS])
-    product = F.struct(*[F.col(c) for c in PRODUCT_SOURCE_COLUMNS])
-    sides = F.array(
-        F.struct(F.lit("stores").alias("side"), F.col("store_id").alias("key"), store.alias("s"), F.lit(None).cast(product_t).alias("p")),
-        F.struct(F.lit("products").alias("side"), F.col("id").alias("key"), F.lit(None).cast(store_t).alias("s"), product.alias("p")),
-    )
-    tagged = feed.select(*per, *order, F.explode(sides).alias("t")).select(*per, *order, "t.*")
+    tagged = feed.select(*per, *order, _sides()).select(*per, *order, "t.*")
     first = F.min(F.struct(*[F.col(c) for c in order], F.col("s"), F.col("p"))).alias("_first")
     return tagged.groupBy(*per, "side", "key").agg(first).select(*per, "side", "_first.s", "_first.p")
 
 
+@cache
+def _raw_columns(side: str) -> tuple[Column, ...]:
+    columns, renames = (STORE_SOURCE_COLUMNS, STORE_RENAMES) if side == "s" else (PRODUCT_SOURCE_COLUMNS, PRODUCT_RENAMES)
+    return tuple(F.col(f"{side}.{c}").alias(renames.get(c, c)) for c in columns)
+
+
 def stores_from_split(split: DataFrame, per: Sequence[str] = (), strict: bool = True) -> DataFrame:
     """The clean store batch from ``split_source`` rows."""
     raw = split.where(F.col("side") == "stores").select(
-        *per, *[F.col(f"s.{c}").alias(STORE_RENAMES.get(c, c)) for c in STORE_SOURCE_COLUMNS]
+        *per, *_raw_columns("s")
     )
     return store_rules(raw, keep=list(per), strict=strict)
 
@@ -196,6 +219,6 @@ def stores_from_split(split: DataFrame, per: Sequence[str] = (), strict: bool =
 def products_from_split(split: DataFrame, per: Sequence[str] = (), strict: bool = True) -> DataFrame:
     """The clean product batch from ``split_source`` rows."""
     raw = split.where(F.col("side") == "products").select(
-        *per, *[F.col(f"p.{c}").alias(PRODUCT_RENAMES.get(c, c)) for c in PRODUCT_SOURCE_COLUMNS]
+        *per, *_raw_columns("p")
     )
     return product_rules(raw, keep=list(per), strict=strict)

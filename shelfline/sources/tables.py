@@ -41,6 +41,9 @@ class _FileSystem:
     def touch(self, p: str) -> None:
         self.fs.create(self._Path(p), False).close()
 
+    def remove(self, p: str) -> None:
+        self.fs.delete(self._Path(p), True)
+
 
 class TableVersions:
     """A table kept as numbered, published versions under ``root``.
@@ -48,12 +51,19 @@ class TableVersions:
     ``publish(df)`` writes version n+1 and marks it published; ``read()`` reads the latest published
     version (or ``initial`` when nothing was published yet). A version may carry a ``tag`` (such as
     a streaming batch id) so that a replayed step can see it already ran.
+
+    With ``keep``, publishing removes older versions than the latest ``keep``, but only those that this
+    object published itself. At least 2 are needed: a replayed step starts from the version before.
     """
 
-    def __init__(self, spark: SparkSession, root: str, initial: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, initial: str | None = None, keep: int | None = None):
+        if keep is not None and keep < 2:
+            raise ValueError("keep at least 2 versions")
         self.spark = spark
         self.root = root.rstrip("/")
         self.initial = initial
+        self.keep = keep
+        self._own: list[str] = []
         self._fs = _FileSystem(spark, self.root)
 
     def _published(self) -> list[tuple[int, str]]:
@@ -112,4 +122,7 @@ class TableVersions:
         folder = self._folder(number, tag)
         df.write.mode("errorifexists").parquet(folder)
         self._fs.touch(f"{folder}/{PUBLISHED_MARKER}")
+        self._own.append(folder)
+        while self.keep is not None and len(self._own) > self.keep:
+            self._fs.remove(self._own.pop(0))
         return folder

@@ -17,8 +17,9 @@ from shelfline.operators.graph import rekey_conflicts, resolve_rekeys
 from shelfline.operators.merge import apply_rekeys, cascade_delete, change_capture, stale_overwrites, stamp_audit
 from shelfline.operators.normalize import clean_products, clean_stores, day_batch
 from shelfline.operators.reports import validation_report
+from shelfline.plans.history import product_versions, quarantine_days
 from shelfline.plans.loads import Warehouse, load_batch, load_parent_then_child, merge_table, stats_frame
-from shelfline.plans.replay import replay_days
+from shelfline.plans.replay import DailyBatches, replay_days
 from shelfline.session import job_dir
 from shelfline.sources.catalog import create_table, default_value
 from shelfline.sources.files import read_feed_files
@@ -85,7 +86,7 @@ def replay_feed_history(
     return _replay(wh, read_table(spark, tables_dir, "listing_feed"), first_day, last_day)
 
 
-def _replay(wh: Warehouse, feed: DataFrame, first_day: str, last_day: str) -> DataFrame:
+def _replay(wh: Warehouse, feed: DataFrame, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
     stores_after, products_after, per_day, batches = replay_days(
         feed, wh.stores.read(), wh.products.read(), first_day, last_day
     )
@@ -99,17 +100,62 @@ def _replay(wh: Warehouse, feed: DataFrame, first_day: str, last_day: str) -> Da
     return summary
 
 
-def load_landing_files(
+def load_with_quarantine(
+    spark: SparkSession,
+    tables_dir: str,
+    first_day: str = "2026-01-20",
+    last_day: str = "2026-02-18",
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Load the good rows of every feed day; return the bad ones with their reasons.
+
+    Where ``replay_feed_history`` rejects a whole day for one bad row, this sets the row aside. Writes both
+    tables, and the set-aside rows next to them in ``set_aside``.
+    """
+    out = out_dir or job_dir(spark, "quarantine")
+    wh = _warehouse(spark, tables_dir, "quarantine", out)
+    batches = DailyBatches.from_feed(read_table(spark, tables_dir, "listing_feed"), first_day, last_day)
+    try:
+        stores_after, products_after, set_aside = quarantine_days(batches, wh.stores.read(), wh.products.read())
+        set_aside.write.parquet(f"{out}/set_aside")
+        wh.stores.publish(stores_after.drop("_change"))
+        wh.products.publish(products_after.drop("_change"))
+    finally:
+        batches.release()
+    return spark.read.parquet(f"{out}/set_aside")
+
+
+def product_version_history(
     spark: SparkSession,
-    landing: str,
     tables_dir: str,
     first_day: str = "2026-01-20",
     last_day: str = "2026-02-18",
     out_dir: str | None = None,
+) -> DataFrame:
+    """Write and return every version of every product over the daily loads, with its period of validity.
+
+    ``plans.history.products_as_of`` picks the versions of one moment.
+    """
+    out = out_dir or job_dir(spark, "product-versions")
+    batches = DailyBatches.from_feed(read_table(spark, tables_dir, "listing_feed"), first_day, last_day)
+    try:
+        product_versions(batches, read_table(spark, tables_dir, "products_current")).write.parquet(f"{out}/versions")
+    finally:
+        batches.release()
+    return spark.read.parquet(f"{out}/versions")
+
+
+def load_landing_files(
+    spark: SparkSession,
+    landing: str,
+    tables_dir: str,
+    first_day: str | None = None,
+    last_day: str | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Load the JSON and CSV files of a landing folder, day by day, into the stores and products tables.
 
-    Days load as in ``replay_feed_history``: one with any violation is rejected whole. Columns bind by
+    All days found load, or those from ``first_day`` to ``last_day``, as in ``replay_feed_history``: one with any violation is rejected whole. Columns bind by
     name and others are ignored; a malformed file, or one without a feed column, fails the job before
     any write. Missing-value tokens become NULL in CSV files only. Returns the key, name and last
     update of every row of both tables.

@@ -156,17 +156,15 @@ def foreign_key_violations(
 ) -> DataFrame:
     """Products whose non-NULL store_id is neither a known store nor (per batch) a batch store.
 
-    Both sides are reduced to distinct store ids first, so the anti joins shuffle keys, not rows of
-    a hot store.
+    The missing store ids are found from distinct ids, so a hot store costs one row, and only those few
+    are joined back to the products.
     """
     per = list(per)
-    candidates = products.where(F.col("store_id").isNotNull())
-    known = known_stores.select("store_id").distinct()
-    missing = candidates.join(known, "store_id", "left_anti")
+    missing = products.where(F.col("store_id").isNotNull()).select(*per, "store_id").distinct()
+    missing = missing.join(known_stores.select("store_id"), "store_id", "left_anti")
     if batch_stores is not None:
-        same_batch = batch_stores.select(*per, "store_id").where(F.col("store_id").isNotNull()).distinct()
-        missing = missing.join(same_batch, per + ["store_id"], "left_anti")
-    return missing.select(
+        missing = missing.join(batch_stores.select(*per, "store_id"), per + ["store_id"], "left_anti")
+    return products.join(missing, per + ["store_id"]).select(
         *per,
         F.lit("foreign_key").alias("rule"),
         F.lit("products").alias("table_name"),

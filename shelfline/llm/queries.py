@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm import bpe, fingerprints, langid, line_dedup, packing, pii, search, shingle_join, toxicity, window_lm
+from shelfline.llm import (
+    bpe,
+    collocations,
+    fingerprints,
+    langid,
+    line_dedup,
+    packing,
+    pii,
+    search,
+    shingle_join,
+    toxicity,
+    url_rules,
+    window_lm,
+)
 from shelfline.llm.sampling import held_out
 from shelfline.sources.tables import read_table
 
@@ -107,3 +120,17 @@ def best_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every hundredth document, the ten others that match its whole text best."""
     documents = read_table(spark, tables_dir, "documents")
     return search.search_similar(documents, documents.where("doc_id % 100 = 0"), k=10)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two or three words."""
+    return collocations.mine_collocations(read_table(spark, tables_dir, "documents"))
+
+
+# Which parts of the web the corpus takes.
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's URL judged by the allow and block rules."""
+    return url_rules.judge_urls(read_table(spark, tables_dir, "pages"), url_rules.rule_table(spark, URL_RULES))

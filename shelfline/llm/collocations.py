@@ -25,14 +25,20 @@ from shelfline.llm.textscan import range_hashes, text_slices, words
 from shelfline.session import job_dir
 
 FILTER_BITS = 27  # 16 MB
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_BREAKS = ".,;:!?\n\x0b\x0c\r"
+PHRASE_SLICE = 1_000_000  # bytes of text handled at once: phrases take many times the room of their text
+
+# Bytes as the relation holds them: lower-case ASCII, all breaks as line feeds, tabs as spaces.
+_NORMAL = np.arange(256, dtype=np.uint8)
+_NORMAL[65:91] += 32
+_NORMAL[list(b".,;:!?\n\x0b\x0c\r")] = 10
+_NORMAL[9] = 32
 
 
 class _Slice:
     """The words of some documents in order, and which of them are adjacent in one run."""
 
     def __init__(self, part: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray):
+        data = _NORMAL[data]
         starts, ends, self.document = words(data, offsets)
         size = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
         inside = (data != 32) & (data != 10)
@@ -70,8 +76,7 @@ def _places(phrases: pa.Array) -> list[np.ndarray]:
 
 
 def _relation(documents: DataFrame) -> DataFrame:
-    text = F.translate(F.coalesce("text", F.lit("")), _UPPER + _BREAKS + "\t", _UPPER.lower() + "\n" * len(_BREAKS) + " ")
-    return documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), text.alias("text"))
+    return documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
 
 
 def _count(relation: DataFrame, length: int) -> DataFrame:
@@ -79,7 +84,7 @@ def _count(relation: DataFrame, length: int) -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", PHRASE_SLICE):
                 piece = _Slice(*part)
                 _, group, first, phrases = piece.phrases(length)
                 languages = piece.languages.take(pa.array(piece.document[first]))
@@ -109,7 +114,7 @@ def _semi_join(relation: DataFrame, length: int, frequent: DataFrame) -> DataFra
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", PHRASE_SLICE):
                 piece = _Slice(*part)
                 at, group, _, phrases = piece.phrases(length)
                 passes = np.logical_and.reduce([shared.value[p >> 6] >> (p & 63) & 1 == 1 for p in _places(phrases)])

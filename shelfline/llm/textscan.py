@@ -51,7 +51,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def text_slices(batch: pa.RecordBatch, text: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def text_slices(batch: pa.RecordBatch, text: str, most: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Parts of a batch with their UTF-8 bytes and the start of each text in them (null: empty)."""
     column = pc.fill_null(batch.column(batch.schema.get_field_index(text)), "")
     if pa.types.is_large_string(column.type):
@@ -60,7 +60,7 @@ def text_slices(batch: pa.RecordBatch, text: str) -> Iterator[tuple[pa.RecordBat
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     first = 0
     while first < batch.num_rows:
-        last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + most, "right")) - 1
         last = min(max(last, first + 1), batch.num_rows)
         yield batch.slice(first, last - first), data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last

@@ -16,12 +16,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.llm.textscan import range_hashes, text_slices, words
+from shelfline.llm.textscan import text_slices, words
 from shelfline.session import job_dir
 
 FILTER_BITS = 27  # 16 MB
@@ -70,8 +71,7 @@ def _numbered(values: pa.Array) -> np.ndarray:
 
 def _places(phrases: pa.Array) -> list[np.ndarray]:
     """The two bits of the filter that belong to each phrase."""
-    offsets = np.frombuffer(phrases.buffers()[1], np.int32)[phrases.offset : phrases.offset + len(phrases) + 1].astype(np.int64)
-    hashes = range_hashes(np.frombuffer(phrases.buffers()[2] or b"", np.uint8), offsets[:-1], offsets[1:])
+    hashes = pd.util.hash_array(phrases.to_numpy(zero_copy_only=False), categorize=False)
     return [(hashes >> np.uint64(shift)).astype(np.int64) & ((1 << FILTER_BITS) - 1) for shift in (0, 32)]
 
 

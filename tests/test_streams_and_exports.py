@@ -4,8 +4,10 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shelfline.jobs import exports, feed, feed_sql, streams
+from shelfline.sources.exports import read_jdbc_table, replace_jdbc_table, write_z_ordered
 from shelfline.sources.tables import TableVersions
 from shelfline.streaming.metrics import start_daily_metrics, start_latest_crawls
 from tests.conftest import assert_same_as_sql
@@ -59,6 +61,7 @@ CASES = [
     (exports.csv_export_roundtrip, exports.CSV_EXPORT_ROUNDTRIP_SQL),
     (exports.jdbc_bulk_export, exports.JDBC_BULK_EXPORT_SQL),
     (exports.clustered_products_write, exports.CLUSTERED_PRODUCTS_WRITE_SQL),
+    (exports.multi_column_product_lookup, exports.MULTI_COLUMN_PRODUCT_LOOKUP_SQL),
     (exports.archive_raw_feed, exports.ARCHIVE_RAW_FEED_SQL),
     (feed.split_feed, feed_sql.SPLIT_FEED_SQL),
 ]
@@ -70,6 +73,18 @@ def test_repeated_database_export_replaces_the_content(spark, sf01):
     assert counts[0] == counts[1] > 0
 
 
+def test_database_tables_are_read_over_several_connections(spark, sf01):
+    url, products = exports.in_process_database_url(), spark.read.parquet(f"{sf01}/products_current.parquet")
+    narrow = products.select("id", F.when(F.col("stocks") != 5, F.col("stocks")).alias("stocks"), "view_count", F.lit(7).alias("same"))
+    replace_jdbc_table(narrow, url, "P")
+    for spread, least in (("view_count", 5), ("stocks", 4), ("same", 2)):
+        back = read_jdbc_table(spark, url, "P", spread=spread, partitions=5)
+        assert least <= back.rdd.getNumPartitions() <= 6
+        assert back.exceptAll(narrow).count() == 0 and back.count() == narrow.count()
+    replace_jdbc_table(narrow.where("false"), url, "P")
+    assert read_jdbc_table(spark, url, "P", spread="stocks").count() == 0
+
+
 @pytest.mark.parametrize("job,query", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, data_root, scale, job, query):
@@ -87,3 +102,16 @@ def test_clustered_write_skips_files(spark, sf01, tmp_path):
     table = spark.read.parquet(out)
     plan = table.where("store_id = '1000001'")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(store_id), EqualTo(store_id,1000001)]" in plan
+
+
+def test_a_filter_on_any_z_ordered_column_skips_most_files(spark, data_root, tmp_path):
+    """By the smallest and largest value of each file, which is what a scan goes by."""
+    out, columns = str(tmp_path / "z"), ["store_id", "category", "discounted_price"]
+    products = spark.read.parquet(f"{data_root}/sf0.1/products_current.parquet")
+    write_z_ordered(products, out, columns, "id", partitions=64)
+    assert spark.read.parquet(out).exceptAll(products).count() == 0
+    files = [pq.read_table(os.path.join(out, f), columns=columns).to_pandas() for f in sorted(os.listdir(out)) if f.endswith(".parquet")]
+    assert len(files) > 50
+    for name in columns:
+        value = sorted(products.select(name).dropna().toPandas()[name])[1000]
+        assert sum(f[name].min() <= value <= f[name].max() for f in files) < 0.5 * len(files), name

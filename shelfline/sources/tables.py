@@ -5,13 +5,21 @@ to a fresh folder and then publishes it with one atomic step: creating an empty
 folder. Readers only ever see folders that carry the marker, so a reader sees either the old or the
 new version, never a mix, and a failed write leaves the old version current. Before the first
 publish the table reads from its ``initial`` location.
+
+A table may be stored in buckets of its key. Spark then joins a batch to it on the key without moving
+the stored rows: only the batch is shuffled, and each task writes the bucket it read.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.sources.catalog import point_table_at
+
 PUBLISHED_MARKER = "_PUBLISHED"
+BUCKETS_MARKER = "_BUCKETS_"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -38,6 +46,9 @@ class _FileSystem:
             return []
         return [s.getPath().getName() for s in self.fs.listStatus(self._Path(p)) if s.isDirectory()]
 
+    def names(self, p: str) -> list[str]:
+        return [s.getPath().getName() for s in self.fs.listStatus(self._Path(p))] if self.exists(p) else []
+
     def touch(self, p: str) -> None:
         self.fs.create(self._Path(p), False).close()
 
@@ -54,15 +65,30 @@ class TableVersions:
 
     With ``keep``, publishing removes older versions than the latest ``keep``, but only those that this
     object published itself. At least 2 are needed: a replayed step starts from the version before.
+
+    With ``buckets``, versions are stored in that many buckets of ``key``. With ``follow``, the catalog table
+    of that name is moved to every version that is published, so SQL readers see each load.
     """
 
-    def __init__(self, spark: SparkSession, root: str, initial: str | None = None, keep: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        initial: str | None = None,
+        keep: int | None = None,
+        key: str | None = None,
+        buckets: int | None = None,
+        follow: str | None = None,
+    ):
         if keep is not None and keep < 2:
             raise ValueError("keep at least 2 versions")
         self.spark = spark
         self.root = root.rstrip("/")
         self.initial = initial
         self.keep = keep
+        self.key = key
+        self.buckets = buckets
+        self.follow = follow
         self._own: list[str] = []
         self._fs = _FileSystem(spark, self.root)
 
@@ -93,7 +119,30 @@ class TableVersions:
         return self._folder(*latest)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.current_path())
+        return self._read(self.current_path())
+
+    def _read(self, folder: str) -> DataFrame:
+        """The rows of a version folder, as a bucketed table if it is one."""
+        counts = [n[len(BUCKETS_MARKER):] for n in self._fs.names(folder) if n.startswith(BUCKETS_MARKER)] if self.key else []
+        if not counts:
+            return self.spark.read.parquet(folder)
+        table = self._table_name(folder)
+        if not self.spark.catalog.tableExists(table):
+            columns = self.spark.read.parquet(folder)._jdf.schema().toDDL()
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
+                f"CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {counts[0]} BUCKETS LOCATION '{folder}'"
+            )
+        return self.spark.table(table)
+
+    @staticmethod
+    def _table_name(folder: str) -> str:
+        return f"version_{hashlib.sha256(folder.encode()).hexdigest()[:20]}"
+
+    def store_in_buckets(self) -> None:
+        """Publish the current rows in buckets, unless they are stored so, or ``buckets`` is not set."""
+        if self.buckets and not any(n.startswith(BUCKETS_MARKER) for n in self._fs.names(self.current_path())):
+            self.publish(self.read().repartition(self.buckets, self.key))
 
     def path_before(self, tag: str) -> str:
         """The version current before the first version carrying ``tag`` (the latest if none does).
@@ -112,7 +161,7 @@ class TableVersions:
         return self.current_path()
 
     def read_before(self, tag: str) -> DataFrame:
-        return self.spark.read.parquet(self.path_before(tag))
+        return self._read(self.path_before(tag))
 
     def publish(self, df: DataFrame, tag: str = "") -> str:
         """Write ``df`` as the next version and publish it in one step; returns its folder."""
@@ -120,9 +169,19 @@ class TableVersions:
         taken = [int(n[2:].split("_", 1)[0]) for n in self._fs.children(self.root) if n.startswith("v=")]
         number = max(taken, default=0) + 1
         folder = self._folder(number, tag)
-        df.write.mode("errorifexists").parquet(folder)
+        if self.buckets:
+            writer = df.write.format("parquet").mode("errorifexists").option("path", folder)
+            writer.bucketBy(self.buckets, self.key).sortBy(self.key).saveAsTable(self._table_name(folder))
+            self._fs.touch(f"{folder}/{BUCKETS_MARKER}{self.buckets}")
+        else:
+            df.write.mode("errorifexists").parquet(folder)
         self._fs.touch(f"{folder}/{PUBLISHED_MARKER}")
         self._own.append(folder)
         while self.keep is not None and len(self._own) > self.keep:
-            self._fs.remove(self._own.pop(0))
+            old = self._own.pop(0)
+            if self.buckets:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self._table_name(old)}")
+            self._fs.remove(old)
+        if self.follow:
+            point_table_at(self.spark, self.follow, folder)
         return folder

@@ -120,10 +120,11 @@ def search_similar(documents: DataFrame, queries: DataFrame, k: int = 10) -> Dat
     weighed.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(blocks))).write.partitionBy("part").parquet(f"{folder}/weighed")
     results = []
     for part in range(blocks):  # a block of queries has bounded size
-        table = spark.read.parquet(f"{folder}/weighed").where(F.col("part") == part).toPandas().sort_values(["query_id", "word"])
-        vocabulary, term = np.unique(table["word"].to_numpy(np.int64), return_inverse=True)
-        ids, begin = np.unique(table["query_id"].to_numpy(np.int64), return_index=True)
-        results.append(documents.mapInArrow(searcher(vocabulary, term, table["weight"].to_numpy(float), ids, np.append(begin, len(term)), mean_length, k), "query_id long, doc_id long, score double"))
+        block = spark.read.parquet(f"{folder}/weighed").where(F.col("part") == part).select("query_id", "word", "weight")
+        table = block.toArrow().sort_by([("query_id", "ascending"), ("word", "ascending")])  # arrays, never a row of objects
+        vocabulary, term = np.unique(table["word"].to_numpy(), return_inverse=True)
+        ids, begin = np.unique(table["query_id"].to_numpy(), return_index=True)
+        results.append(documents.mapInArrow(searcher(vocabulary, term, table["weight"].to_numpy(), ids, np.append(begin, len(term)), mean_length, k), "query_id long, doc_id long, score double"))
     merged = results[0]
     for more in results[1:]:
         merged = merged.unionByName(more)

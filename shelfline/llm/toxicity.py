@@ -25,14 +25,17 @@ LABELLED = 40_000  # labelled documents to learn from, about
 PRIOR = 500.0  # words of the prior, spread as in all documents
 CLEAR = 4.0  # standard deviations at which a word's leaning counts
 LEAST_LEANING = 1.0  # and the log-odds it must reach
-STEM_BYTES = 6  # words that begin alike count as one, so that endings do not scatter them
+PAIR_BYTES = 6  # two characters of a script without spaces
 
 IS_LETTER = np.zeros(256, bool)
 IS_LETTER[65:91] = IS_LETTER[97:123] = IS_LETTER[128:] = True
 
 
 def letter_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket and text number of every run of letters, by its beginning and without regard to Latin case."""
+    """Bucket and text number of every run of letters, without regard to Latin case.
+
+    Chinese, Japanese, Korean and Thai, mostly written without spaces, count by every two characters in a row.
+    """
     capital = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)) + 1
     data = data.copy()
     data[capital] += 0x20  # Latin capitals with accents
@@ -42,7 +45,17 @@ def letter_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     joined[offsets] = False  # a text ends its last word
     starts = np.flatnonzero(inside[1:] & ~(inside[:-1] & joined))
     ends = np.flatnonzero(inside[:-1] & ~(inside[1:] & joined))
-    bucket = range_hashes(data, starts, np.minimum(ends, starts + STEM_BYTES), FOLDED_CODE) >> np.uint64(64 - BUCKET_BITS)
+    run_on = (data >= 0xE3) & (data <= 0xED)
+    run_on[:-1] |= (data[:-1] == 0xE0) & (data[1:] >= 0xB8) & (data[1:] <= 0xB9)
+    char = np.flatnonzero(run_on)
+    if len(char):
+        end = ends[np.searchsorted(starts, char, "right") - 1]
+        last = (end - char < PAIR_BYTES) & ~np.isin(char, starts)  # the last character ends a pair, it starts none
+        spaced = ~run_on[starts]
+        starts, ends = np.append(starts[spaced], char[~last]), np.append(ends[spaced], np.minimum(char + PAIR_BYTES, end)[~last])
+        order = np.argsort(starts, kind="stable")
+        starts, ends = starts[order], ends[order]
+    bucket = range_hashes(data, starts, ends, FOLDED_CODE) >> np.uint64(64 - BUCKET_BITS)
     return bucket.astype(np.int64), np.searchsorted(offsets, starts, "right") - 1
 
 

@@ -24,18 +24,18 @@ def product_text(df: DataFrame) -> DataFrame:
 
 
 def train_category_model(
-    labelled: DataFrame, features: int = 1 << 16, top_features: int = 500, smoothing: float = 1.0
+    labelled: DataFrame, features: int = 1 << 16, chance: float = 0.01, smoothing: float = 1.0
 ) -> PipelineModel:
     """Fit label index, tokenizer, word presence, chi-squared word selection, IDF and naive Bayes.
 
-    Descriptions hold many words shared by every category; the chi-squared selection keeps the
-    ``top_features`` words that best tell categories apart, from names and descriptions alike.
+    Descriptions hold many words shared by every category; the chi-squared selection keeps all words
+    that tell categories apart, however many those are: at most about ``chance`` of them do so by accident.
     """
     selector = (
-        UnivariateFeatureSelector(featuresCol="tf", outputCol="selected", labelCol="label", selectionMode="numTopFeatures")
+        UnivariateFeatureSelector(featuresCol="tf", outputCol="selected", labelCol="label", selectionMode="fdr")
         .setFeatureType("categorical")
         .setLabelType("categorical")
-        .setSelectionThreshold(top_features)
+        .setSelectionThreshold(chance)
     )
     pipeline = Pipeline(
         stages=[

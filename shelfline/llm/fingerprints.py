@@ -67,6 +67,8 @@ def content_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def cells_of(digest: np.ndarray, per_hash: int) -> list[np.ndarray]:
     spread = mix(digest ^ CHECK)
+    if per_hash > 1 << 16:  # 20 bits a hash would leave cells unused
+        return [(mix(spread + np.uint64(i + 1)) % np.uint64(per_hash)).astype(np.int64) + i * per_hash for i in range(HASHES)]
     return [(spread >> np.uint64(20 * i) & np.uint64(0xFFFFF)).astype(np.int64) % per_hash + i * per_hash for i in range(HASHES)]
 
 

@@ -17,7 +17,7 @@ from shelfline.operators.graph import rekey_conflicts, resolve_rekeys
 from shelfline.operators.merge import apply_rekeys, cascade_delete, change_capture, stale_overwrites, stamp_audit
 from shelfline.operators.normalize import clean_products, clean_stores, day_batch
 from shelfline.operators.reports import validation_report
-from shelfline.plans.history import product_versions, quarantine_days
+from shelfline.plans.history import daily_inventory, product_versions, quarantine_days
 from shelfline.plans.loads import Warehouse, load_batch, load_parent_then_child, merge_table, stats_frame
 from shelfline.plans.replay import DailyBatches, replay_days
 from shelfline.session import job_dir
@@ -145,6 +145,23 @@ def product_version_history(
     return spark.read.parquet(f"{out}/versions")
 
 
+def daily_inventory_value(
+    spark: SparkSession,
+    tables_dir: str,
+    first_day: str = "2026-01-20",
+    last_day: str = "2026-02-18",
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Write and return how many goods each store had in stock, and their value, at the end of every feed day."""
+    out = out_dir or job_dir(spark, "inventory")
+    batches = DailyBatches.from_feed(read_table(spark, tables_dir, "listing_feed"), first_day, last_day)
+    try:
+        daily_inventory(batches, read_table(spark, tables_dir, "products_current"), first_day, last_day).write.parquet(f"{out}/inventory")
+    finally:
+        batches.release()
+    return spark.read.parquet(f"{out}/inventory")
+
+
 def load_landing_files(
     spark: SparkSession,
     landing: str,

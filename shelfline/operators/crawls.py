@@ -13,18 +13,32 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.functions import is_blank, is_decimal_number, lenient_timestamp, whole_number
+from shelfline.functions import clean_text, is_blank, is_decimal_number, lenient_timestamp, whole_number
 from shelfline.operators.dedup import first_row_per_key
+from shelfline.spec import UNCATEGORIZED
 
 
-def product_crawls(feed: DataFrame, *numbers: str) -> DataFrame:
-    """``id, crawled_at, store_id`` and ``numbers`` as BIGINT: one row per product and crawl time.
+def product_crawls(feed: DataFrame, *numbers: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``id, crawled_at, store_id``, ``numbers`` as BIGINT and ``keep`` as they are: one row per product and crawl time.
 
     Records without an id, a readable crawl time or one of the numbers are left out. Of several with
     equal id and time, the first in source order counts.
     """
-    rows = feed.select("feed_file", "feed_pos", "id", lenient_timestamp("crawled").alias("crawled_at"), "store_id", *[whole_number(n).alias(n) for n in numbers])
-    return first_row_per_key(rows.dropna(subset=["id", "crawled_at", *numbers]), ["id", "crawled_at"]).drop("feed_file", "feed_pos")
+    values = [whole_number(n).alias(n) for n in numbers]
+    rows = feed.select("feed_file", "feed_pos", "id", lenient_timestamp("crawled").alias("crawled_at"), "store_id", *values, *keep)
+    return _first_of_each(rows.dropna(subset=["id", "crawled_at", *numbers]))
+
+
+def _first_of_each(rows: DataFrame) -> DataFrame:
+    return first_row_per_key(rows, ["id", "crawled_at"]).drop("feed_file", "feed_pos")
+
+
+def priced_crawls(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``id, crawled_at, price`` and ``keep``: as ``product_crawls``, of records with a final price above 0."""
+    rows = feed.select(
+        "feed_file", "feed_pos", "id", lenient_timestamp("crawled").alias("crawled_at"), whole_number("discounted_price").alias("price"), *keep
+    )
+    return _first_of_each(rows.where("id is not null and crawled_at is not null and price > 0"))
 
 
 def monthly_sales(feed: DataFrame) -> DataFrame:
@@ -55,14 +69,13 @@ def price_changes(feed: DataFrame, share: float = 0.2) -> DataFrame:
     Only readable prices above 0 take part, so a missing or unreadable price is no move. The comparison
     is exact: a move of just ``share`` is left out. ``change`` is negative for a drop.
     """
-    crawls = product_crawls(feed, "discounted_price").where("discounted_price > 0")
     in_time = Window.partitionBy("id").orderBy("crawled_at")
-    moves = crawls.select(
+    moves = priced_crawls(feed).select(
         "id",
         "crawled_at",
         F.lag("crawled_at").over(in_time).alias("previous_crawled_at"),
-        F.lag("discounted_price").over(in_time).alias("previous_price"),
-        F.col("discounted_price").alias("price"),
+        F.lag("price").over(in_time).alias("previous_price"),
+        "price",
     )
     moved = F.col("price") - F.col("previous_price")
     allowed = F.lit(Decimal(str(share))) * F.col("previous_price").cast("decimal(19,0)")
@@ -71,6 +84,43 @@ def price_changes(feed: DataFrame, share: float = 0.2) -> DataFrame:
     )
 
 
+def unproven_discounts(feed: DataFrame, days: int = 30) -> DataFrame:
+    """Discounted offers whose original price was never asked in the ``days`` before.
+
+    An offer is a crawl with an original price above its price. It has a row if the product was crawled
+    in that time, always at a price below the original one: ``highest_price`` of ``past_crawls``.
+    """
+    past = f"over (partition by id order by crawled_at range between interval '{days} 0:0:0' day to second preceding and interval '0 0:0:0.000001' day to second preceding)"
+    crawls = priced_crawls(feed, keep=("original_price",)).select(
+        "id", "crawled_at", whole_number("original_price").alias("original_price"), "price",
+        F.expr(f"max(price) {past}").alias("highest_price"), F.expr(f"count(1) {past}").alias("past_crawls"),
+    )
+    return crawls.where("original_price > price and highest_price < original_price")
+
+
+def category_price_index(feed: DataFrame) -> DataFrame:
+    """How prices move per main category from week to week: ``price_change`` and, from 100 on, ``price_index``.
+
+    Only products with a price in both weeks are compared, by the geometric mean of their changes, so a
+    changing range of products moves nothing. A product's price and category of a week are those of its last
+    crawl in it; weeks begin on Monday.
+    """
+    category = F.upper(clean_text(F.coalesce("main_category", F.lit(UNCATEGORIZED))))
+    crawls = priced_crawls(feed, keep=("main_category",)).withColumns({"week": F.trunc("crawled_at", "week"), "main_category": category})
+    last = crawls.groupBy("id", "week").agg(F.max(F.struct("crawled_at", "price", "main_category")).alias("last"))
+    in_time = Window.partitionBy("id").orderBy("week")
+    before = F.when(F.lag("week").over(in_time) == F.date_sub("week", 7), F.lag("last.price").over(in_time))
+    moves = last.select("last.main_category", "week", F.log(F.col("last.price") / before).alias("move"))
+    weeks = moves.groupBy("main_category", "week").agg(
+        F.count(F.lit(1)).alias("products"), F.count("move").alias("matched_products"), F.avg("move").alias("move")
+    )
+    so_far = Window.partitionBy("main_category").orderBy("week")
+    return weeks.select(
+        "main_category", "week", "products", "matched_products", F.exp("move").alias("price_change"),
+        (100 * F.exp(F.coalesce(F.sum("move").over(so_far), F.lit(0.0)))).alias("price_index"),
+    )
+
+
 LENIENT_PRICES = ("original_price", "discounted_price")
 LENIENT_TIMES = ("product_created_at", "product_updated_at", "crawled", "created_at", "store_last_active", "store_store_creted_at")
 

@@ -5,6 +5,8 @@ Both give what loading day after day would give, but in one pass over all days (
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,20 +58,20 @@ def quarantine_days(batches: DailyBatches, stores: DataFrame, products: DataFram
     return stores_after, upsert(products, last_and_first(good_products, PRODUCTS), PRODUCTS, "_clock"), set_aside
 
 
-def product_versions(batches: DailyBatches, products: DataFrame) -> DataFrame:
-    """Every version of every product: ``id, valid_from, valid_to`` and the versioned columns.
+def product_versions(batches: DailyBatches, products: DataFrame, columns: Sequence[str] = VERSIONED) -> DataFrame:
+    """Every version of every product: ``id, valid_from, valid_to`` and ``columns``, whose changes start versions.
 
     ``products`` is the table before the first day; its versions have no ``valid_from``. A version ends
     where the next one starts, and the latest has no ``valid_to``. Days with a broken rule change nothing.
     """
     loaded = on_loaded_days(batches.products, batches.rejected_days())
-    states = products.select("id", F.lit(None).cast("timestamp_ntz").alias("valid_from"), *VERSIONED).unionByName(
-        loaded.select("id", day_clock().alias("valid_from"), *VERSIONED)
+    states = products.select("id", F.lit(None).cast("timestamp_ntz").alias("valid_from"), *columns).unionByName(
+        loaded.select("id", day_clock().alias("valid_from"), *columns)
     )
     in_time = Window.partitionBy("id").orderBy(F.col("valid_from").asc_nulls_first())
-    state = F.struct(*VERSIONED)
+    state = F.struct(*columns)
     started = states.withColumn("_new", ~state.eqNullSafe(F.lag(state).over(in_time))).where("_new")
-    return started.select("id", "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"), *VERSIONED)
+    return started.select("id", "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"), *columns)
 
 
 def products_as_of(versions: DataFrame, moment: str) -> DataFrame:
@@ -77,3 +79,31 @@ def products_as_of(versions: DataFrame, moment: str) -> DataFrame:
     at = F.lit(moment).cast("timestamp_ntz")
     started = F.col("valid_from").isNull() | (F.col("valid_from") <= at)
     return versions.where(started & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+
+
+def daily_inventory(batches: DailyBatches, products: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """``feed_date, store_id, products, units, value``: each store's stock at the end of every day.
+
+    A version adds its stock on the day it starts and takes it away on the day it ends. Those changes are
+    summed per store and day before running totals are made, so no product is repeated for every day.
+    """
+    versions = product_versions(batches, products, ("store_id", "stocks", "discounted_price"))
+    start, end = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
+    stocks, price = (F.coalesce(c, F.lit(0)).cast("decimal(19,0)") for c in ("stocks", "discounted_price"))
+    loaded_on = lambda clock: F.greatest(F.coalesce(F.date_sub(F.to_date(clock), 1), start), start)  # clocks are the next midnight
+    change = lambda clock, sign: versions.where(F.lit(True) if sign > 0 else F.col(clock).isNotNull()).select(
+        "store_id", loaded_on(clock).alias("feed_date"), F.lit(sign).cast("bigint").alias("products"),
+        (sign * stocks).cast("decimal(20,0)").alias("units"), (sign * stocks * price).cast("decimal(38,0)").alias("value"),
+    )
+    sums = ("products", "units", "value")
+    changes = change("valid_from", 1).unionByName(change("valid_to", -1))
+    changes = changes.groupBy("store_id", "feed_date").agg(*[F.sum(c).alias(c) for c in sums])
+    none = changes.select("store_id").distinct().select(
+        "store_id", F.explode(F.sequence(start, end)).alias("feed_date"), *[F.lit(0).cast(changes.schema[c].dataType).alias(c) for c in sums]
+    )
+    daily = changes.unionByName(none).groupBy("store_id", "feed_date").agg(*[F.sum(c).alias(c) for c in sums])
+    so_far = Window.partitionBy("store_id").orderBy("feed_date")
+    totals = daily.select("feed_date", "store_id", *[F.sum(c).over(so_far).alias(c) for c in sums])
+    return totals.where("products > 0").select(
+        "feed_date", "store_id", F.col("products").cast("bigint"), F.col("units").cast("bigint"), F.col("value").cast("decimal(38,0)")
+    )

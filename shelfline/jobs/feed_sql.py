@@ -84,6 +84,14 @@ FROM {src}"""
 
 CLEAN_TEXT_DOCUMENTS_SQL = f"SELECT doc_id, {clean('text')} AS text FROM documents"
 
+PROJECT_STORE_COLUMNS_SQL = """SELECT store_id, store_url, store_name, store_description, store_active_product_count,
+  store_location_province, store_location_city, store_location_latitude, store_location_longitude, store_terms_condition,
+  store_image_avatar, store_image_header, store_last_active, store_store_creted_at AS store_created_at, store_count FROM listing_feed"""
+
+PROJECT_PRODUCT_COLUMNS_SQL = """SELECT id, store_id, name, description, category, main_category, original_price, discounted_price,
+  discount_percentage, url, image_large, image_small, rating, stocks, sold_count, view_count, favorited_count, total_review,
+  item_condition, source, product_created_at, product_updated_at, crawled AS crawled_at, created_at FROM listing_feed"""
+
 FIRST_ROW_PER_KEY_SQL = f"SELECT id AS key_value, feed_file, feed_pos FROM {first_rows('id')}"
 
 CLEAN_STORES_SQL = clean_stores_select(first_rows("store_id"))

@@ -17,7 +17,7 @@ from shelfline.operators.graph import rekey_conflicts, resolve_rekeys
 from shelfline.operators.merge import apply_rekeys, cascade_delete, change_capture, stale_overwrites, stamp_audit
 from shelfline.operators.normalize import clean_products, clean_stores, day_batch
 from shelfline.operators.reports import validation_report
-from shelfline.plans.history import daily_inventory, product_versions, quarantine_days
+from shelfline.plans.history import daily_inventory, lost_prices, product_versions, quarantine_days, with_prices
 from shelfline.plans.loads import Warehouse, load_batch, load_parent_then_child, merge_table, stats_frame
 from shelfline.plans.replay import DailyBatches, replay_days
 from shelfline.session import job_dir
@@ -162,6 +162,30 @@ def daily_inventory_value(
     return spark.read.parquet(f"{out}/inventory")
 
 
+def restore_lost_prices(
+    spark: SparkSession,
+    tables_dir: str,
+    first_day: str = "2026-01-20",
+    last_day: str = "2026-02-18",
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Load all feed days, put back the last known price where a load left none, and list those prices.
+
+    Writes the products table with the restored prices, and the list next to it in ``restored``.
+    """
+    out = out_dir or job_dir(spark, "restored-prices")
+    wh, before = _warehouse(spark, tables_dir, "restored-prices", out), read_table(spark, tables_dir, "products_current")
+    feed = read_table(spark, tables_dir, "listing_feed")
+    _, products_after, _, batches = replay_days(feed, wh.stores.read(), before, first_day, last_day)
+    try:
+        lost_prices(batches, before).write.parquet(f"{out}/restored")
+        restored = spark.read.parquet(f"{out}/restored")
+        wh.products.publish(with_prices(products_after.drop("_change"), restored))
+    finally:
+        batches.release()
+    return restored
+
+
 def load_landing_files(
     spark: SparkSession,
     landing: str,

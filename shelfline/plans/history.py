@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfline.functions import is_decimal_number, lenient_whole_number
 from shelfline.operators.constraints import BROKEN, broken_rules
 from shelfline.operators.merge import upsert
 from shelfline.plans.replay import DAY, DailyBatches, day_clock, last_and_first, on_loaded_days
-from shelfline.spec import PRODUCTS, STORES
+from shelfline.spec import PRICE_COLUMNS, PRODUCTS, STORES
 
 # The product columns whose changes start a new version.
 VERSIONED = ("store_id", "category", "discounted_price")
@@ -107,3 +108,30 @@ def daily_inventory(batches: DailyBatches, products: DataFrame, first_day: str,
     return totals.where("products > 0").select(
         "feed_date", "store_id", F.col("products").cast("bigint"), F.col("units").cast("bigint"), F.col("value").cast("decimal(38,0)")
     )
+
+
+def lost_prices(batches: DailyBatches, products: DataFrame) -> DataFrame:
+    """``id, column_name, price, priced_at``: prices that the last load of a product left without a number.
+
+    ``price`` is the one the latest earlier load brought, at the clock ``priced_at``; failing that, the one in
+    ``products``, the table before the first day; failing that, NULL. A price whose text says 0 is not lost.
+    """
+    loaded = on_loaded_days(batches.source.where(F.col("side") == PRODUCTS.name), batches.rejected_days())
+    number = lambda c: F.when(is_decimal_number(f"p.{c}"), lenient_whole_number(f"p.{c}"))
+    each = F.array(*[F.struct(F.lit(c).alias("column_name"), number(c).alias("price")) for c in PRICE_COLUMNS])
+    brought = loaded.select(DAY, F.col("p.id").alias("id"), F.explode(each).alias("b")).select(DAY, "id", "b.*")
+    last = F.max(F.struct(DAY, "price"))
+    per_price = brought.groupBy("id", "column_name").agg(
+        last.alias("last"), F.max(F.when(F.col("price").isNotNull(), F.struct(DAY, "price"))).alias("known")
+    ).where("last.price is null")
+    stored = products.select("id", F.create_map(*[x for c in PRICE_COLUMNS for x in (F.lit(c), F.col(c))]).alias("stored"))
+    return per_price.join(stored, "id", "left").select(
+        "id", "column_name", F.coalesce("known.price", F.col("stored")[F.col("column_name")]).alias("price"), day_clock(f"known.{DAY}").alias("priced_at")
+    )
+
+
+def with_prices(products: DataFrame, restored: DataFrame) -> DataFrame:
+    """``products`` with the prices of ``lost_prices`` put back where there is one."""
+    found = restored.groupBy("id").agg(*[F.max(F.when(F.col("column_name") == c, F.col("price"))).alias(f"_{c}") for c in PRICE_COLUMNS])
+    joined = products.join(found, "id", "left")
+    return joined.select(*[F.coalesce(f"_{c}", c).alias(c) if c in PRICE_COLUMNS else c for c in products.columns])

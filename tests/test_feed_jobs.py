@@ -4,12 +4,15 @@ import pytest
 
 from shelfline.jobs import feed as jobs
 from shelfline.jobs import feed_sql as sql
+from shelfline.operators.normalize import MissingColumnError
 from tests.conftest import assert_same_as_sql, duckdb_rows
 
 TABLES = ["listing_feed", "feed_files", "stores_current", "products_current", "documents"]
 
 CASES = [
     (jobs.clean_text_documents, sql.CLEAN_TEXT_DOCUMENTS_SQL),
+    (jobs.project_store_columns, sql.PROJECT_STORE_COLUMNS_SQL),
+    (jobs.project_product_columns, sql.PROJECT_PRODUCT_COLUMNS_SQL),
     (jobs.first_row_per_key, sql.FIRST_ROW_PER_KEY_SQL),
     (jobs.clean_stores, sql.CLEAN_STORES_SQL),
     (jobs.clean_products, sql.CLEAN_PRODUCTS_SQL),
@@ -44,6 +47,13 @@ def test_feed_job_matches_sql(spark, data_root, scale, job, query):
         assert junk, "the job failed on junk although no kept record holds any"
 
 
+@pytest.mark.parametrize("job,missing", [(jobs.project_store_columns, "store_url"), (jobs.project_product_columns, "crawled")])
+def test_projection_names_a_missing_column(spark, sf01, tmp_path, job, missing):
+    spark.read.parquet(f"{sf01}/listing_feed.parquet").drop(missing).write.parquet(f"{tmp_path}/listing_feed.parquet")
+    with pytest.raises(MissingColumnError, match=missing):
+        job(spark, str(tmp_path))
+
+
 _COUNT_COLUMNS = ["discount_percentage", "stocks", "sold_count", "view_count", "total_review"]
 KEPT_JUNK_COUNTS_SQL = (
     f"SELECT id FROM {sql.first_rows('id')} WHERE "

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from shelfline.operators.constraints import cast_to_target
 from shelfline.operators.graph import rekey_conflicts, resolve_rekeys
-from shelfline.operators.merge import apply_rekeys, cascade_delete, change_capture, stale_overwrites, stamp_audit
-from shelfline.operators.normalize import clean_products, clean_stores, day_batch
+from shelfline.operators.merge import apply_rekeys, cascade_delete, change_capture, changed_rows, stale_overwrites, stamp_audit
+from shelfline.operators.normalize import clean_products, clean_stores, day_batch, feed_date
 from shelfline.operators.reports import validation_report
 from shelfline.plans.history import daily_inventory, lost_prices, product_versions, quarantine_days, with_prices
 from shelfline.plans.loads import Warehouse, load_batch, load_parent_then_child, merge_table, stats_frame
@@ -186,6 +186,33 @@ def restore_lost_prices(
     return restored
 
 
+def withdraw_feed_day(
+    spark: SparkSession,
+    tables_dir: str,
+    day: str = "2026-02-07",
+    first_day: str = "2026-01-20",
+    last_day: str = "2026-02-18",
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Take a feed day back out of both tables, as if it had never been loaded; list the rows that change.
+
+    The first published version of each table holds all days, the second all but this one. A row that only
+    this day brought is 'removed', any other that changes is 'restored'.
+    """
+    wh = _warehouse(spark, tables_dir, "withdraw_day", out_dir)
+    feed, initial = read_table(spark, tables_dir, "listing_feed"), (wh.stores.read(), wh.products.read())
+    versions = []
+    for rows in (feed, feed.where(feed_date() != F.lit(day).cast("date"))):
+        stores_after, products_after, _, batches = replay_days(rows, *initial, first_day, last_day)
+        try:
+            paths = wh.stores.publish(stores_after.drop("_change")), wh.products.publish(products_after.drop("_change"))
+        finally:
+            batches.release()
+        versions.append([spark.read.parquet(p) for p in paths])
+    changes = [changed_rows(*tables, spec, name) for *tables, spec, name in zip(*versions, (STORES, PRODUCTS), ("store_name", "name"))]
+    return changes[0].unionByName(changes[1])
+
+
 def load_landing_files(
     spark: SparkSession,
     landing: str,

@@ -157,6 +157,24 @@ def change_capture(batch: DataFrame, stored: DataFrame, spec: TableSpec = PRODUC
     )
 
 
+def changed_rows(before: DataFrame, after: DataFrame, spec: TableSpec, name: str) -> DataFrame:
+    """Rows of ``before`` that ``after`` lacks ('removed') or holds with other values ('restored').
+
+    ``table_name, row_key, change`` and the new ``name``, ``created_at`` and ``updated_at``, NULL for removed rows.
+    """
+    state = F.struct(*spec.names)
+    old, new = before.select(spec.key, state.alias("old")), after.select(spec.key, state.alias("new"))
+    changed = old.join(new, spec.key, "left").where(~F.col("old").eqNullSafe(F.col("new")))
+    return changed.select(
+        F.lit(spec.name).alias("table_name"),
+        F.col(spec.key).alias("row_key"),
+        F.when(F.col("new").isNull(), "removed").otherwise("restored").alias("change"),
+        F.col(f"new.{name}").alias("name"),
+        "new.created_at",
+        "new.updated_at",
+    )
+
+
 def _micros_of_day(t: Column) -> Column:
     return (
         F.hour(t).cast("bigint") * 3_600_000_000

@@ -190,3 +190,11 @@ def test_fingerprints_use_all_cells_of_large_tables():
     for i, cells in enumerate(fingerprints.cells_of(digests, 1 << 22)):
         cells = cells - (i << 22)
         assert 0 <= cells.min() and cells.max() < 1 << 22 and len(np.unique(cells)) > 2_000_000
+
+
+def test_shingle_ranks_count_every_document(spark):
+    texts = [f"only here {i}" for i in range(6000)] + ["seen again and again"] * 256
+    ranks = shingle_join.shingle_frequency(frame(spark, texts).repartition(5), 3)
+    shingle = lambda text: shingle_join.shingle_hashes(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]), 3)[0]
+    rank = lambda text: ranks[shingle(text) >> np.uint64(64 - shingle_join.CELL_BITS)][0]
+    assert rank("seen again and") == 15 and rank("nowhere at all") == 1

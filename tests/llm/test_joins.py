@@ -198,3 +198,10 @@ def test_shingle_ranks_count_every_document(spark):
     shingle = lambda text: shingle_join.shingle_hashes(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]), 3)[0]
     rank = lambda text: ranks[shingle(text) >> np.uint64(64 - shingle_join.CELL_BITS)][0]
     assert rank("seen again and") == 15 and rank("nowhere at all") == 1
+
+
+def test_gram_levels_count_every_document(spark):
+    texts = [f"only here {i}" for i in range(6000)] + ["seen again and again"] * 256
+    levels = line_dedup.gram_frequency(frame(spark, texts).repartition(5))
+    level = lambda text: levels[line_dedup.gram_hashes(np.frombuffer(text.encode(), np.uint8)) >> np.uint64(64 - line_dedup.CELL_BITS)]
+    assert level("seen again").min() >= 17 and all(level(t).min() >= 1 for t in texts[:6000])

@@ -11,15 +11,15 @@ from shelfline.streaming.ingest import ANY_AGE
 from shelfline.streaming.metrics import start_daily_metrics, start_latest_crawls
 
 
-def feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """``listing_feed`` read as a stream of Parquet files (new files in the folder arrive as batches)."""
+def feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``listing_feed`` read as a stream of Parquet files.
+
+    All files that wait make one batch: each batch publishes the whole result anew, so a backlog taken
+    file by file would cost the number of files times the size of the result.
+    """
     schema = read_table(spark, tables_dir, "listing_feed").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFileAge", ANY_AGE)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(f"{tables_dir.rstrip('/')}/listing_feed*.parquet")  # files, or folders of files
-    )
+    files = f"{tables_dir.rstrip('/')}/listing_feed*.parquet"  # files, or folders of files
+    return spark.readStream.schema(schema).option("maxFileAge", ANY_AGE).parquet(files)
 
 
 def stream_daily_feed_metrics(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

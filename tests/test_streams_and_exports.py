@@ -55,6 +55,15 @@ def test_stream_survives_restart_and_any_batching(spark, sf01, tmp_path, which):
     assert_same_as_sql(table.read(), sql, sf01, TABLES)
 
 
+@pytest.mark.parametrize("job", [streams.stream_daily_feed_metrics, streams.latest_crawl_per_product])
+def test_a_backlog_of_files_is_published_once(spark, sf01, tmp_path, job):
+    tables, out = tmp_path / "tables", tmp_path / "out"
+    _split_feed(sf01, str(tables / "listing_feed.parquet"), 4)
+    query = streams.STREAM_DAILY_FEED_METRICS_SQL if job is streams.stream_daily_feed_metrics else streams.LATEST_CRAWL_PER_PRODUCT_SQL
+    assert_same_as_sql(job(spark, str(tables), out_dir=str(out)), query, sf01, TABLES)
+    assert len(list(out.glob("*/v=*"))) == 1
+
+
 CASES = [
     (streams.stream_daily_feed_metrics, streams.STREAM_DAILY_FEED_METRICS_SQL),
     (streams.latest_crawl_per_product, streams.LATEST_CRAWL_PER_PRODUCT_SQL),

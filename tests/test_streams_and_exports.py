@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfline.jobs import exports, feed, feed_sql, streams
-from shelfline.sources.exports import read_jdbc_table, replace_jdbc_table, write_z_ordered
+from shelfline.sources.exports import file_count, read_jdbc_table, replace_jdbc_table, write_z_ordered
 from shelfline.sources.tables import TableVersions
 from shelfline.streaming.metrics import start_daily_metrics, start_latest_crawls
 from tests.conftest import assert_same_as_sql
@@ -124,3 +124,8 @@ def test_a_filter_on_any_z_ordered_column_skips_most_files(spark, data_root, tmp
     for name in columns:
         value = sorted(products.select(name).dropna().toPandas()[name])[1000]
         assert sum(f[name].min() <= value <= f[name].max() for f in files) < 0.5 * len(files), name
+
+
+def test_rewritten_tables_have_more_files_as_they_grow(spark):
+    """Each task of a rewrite gets a part of at most 32 MB, so its share does not grow with the table."""
+    assert [file_count(spark.range(n << 20)) for n in (1, 4, 8, 80)] == [1, 1, 2, 20]

@@ -2,14 +2,19 @@
 near-duplicate names against a brute-force pairwise comparison."""
 
 import itertools
+import math
 import random
+import zlib
 import re
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from shelfline.jobs import analytics
 from shelfline.operators.classify import labelled_products, predict_categories, train_category_model
+from shelfline.operators import similarity
 from shelfline.operators.similarity import near_duplicate_names
 
 
@@ -121,3 +126,13 @@ def test_near_duplicates_miss_no_pair(spark):
     got = near_duplicate_names(spark.createDataFrame(rows, "store_id string, id string, name string"), threshold=0.8)
     assert len(expected) > 100
     assert {r.id: (r.duplicate_of, r.similarity) for r in got.collect()} == expected
+
+
+def test_only_the_rarest_grams_of_names_are_compared():
+    counts = np.zeros(similarity.CELLS, np.int64)
+    name = "kaos polos warna putih"
+    grams = {name[i : i + 3] for i in range(len(name) - 2)}
+    for n, gram in enumerate(sorted(grams), 1):
+        counts[zlib.crc32(gram.encode()) % similarity.CELLS] = n
+    found = similarity.rarest_grams(counts, 0.8).func(pd.Series([name, "ab", ""])).tolist()
+    assert found == [sorted(grams)[: len(grams) - math.ceil(0.8 * len(grams)) + 1], ["ab"], [""]]

@@ -108,3 +108,14 @@ def test_personal_data_in_layouts_that_no_strict_rule_knows(spark, sf01):
     for _, text in made:
         found = {(kind, text[start:end]) for kind, start, end, _ in model.spans(text)}
         assert found == {("phone", text[5:19]), ("email", text[text.index("jane") : text.index(" today")])}
+
+
+def test_trees_learn_from_equal_examples_as_from_each():
+    draw = np.random.default_rng(1)
+    values, times = draw.integers(0, 9, 40).astype(float), draw.integers(1, 9, 40)
+    shares = np.linspace(0, 1, 17)[1:-1]
+    assert np.allclose(pii.quantiles(values, times, shares), np.quantile(np.repeat(values, times), shares))
+    x, y = draw.integers(0, 4, (60, 3)).astype(float), draw.integers(0, 2, 60).astype(float)
+    times = draw.integers(1, 9, 60)
+    once = pii.BoostedTrees.fit(np.repeat(x, times, 0), np.repeat(y, times), np.ones(times.sum(), np.int64))
+    assert np.allclose(pii.BoostedTrees.fit(x, y, times).probability(x), once.probability(x))

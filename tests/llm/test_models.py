@@ -119,3 +119,11 @@ def test_trees_learn_from_equal_examples_as_from_each():
     times = draw.integers(1, 9, 60)
     once = pii.BoostedTrees.fit(np.repeat(x, times, 0), np.repeat(y, times), np.ones(times.sum(), np.int64))
     assert np.allclose(pii.BoostedTrees.fit(x, y, times).probability(x), once.probability(x))
+
+
+def test_every_window_is_learnt_from(monkeypatch):
+    seen, forward = set(), window_lm.forward
+    monkeypatch.setattr(window_lm, "forward", lambda weights, batch: seen.update(batch.tolist()) or forward(weights, batch))
+    window = np.arange(20_000, dtype=np.uint32)
+    window_lm.train(window_lm.start_weights(), window, np.where(window == 0, 10**7, 1), 0)
+    assert len(seen) == len(window)

@@ -86,27 +86,26 @@ def daily_inventory(batches: DailyBatches, products: DataFrame, first_day: str,
     """``feed_date, store_id, products, units, value``: each store's stock at the end of every day.
 
     A version adds its stock on the day it starts and takes it away on the day it ends. Those changes are
-    summed per store and day before running totals are made, so no product is repeated for every day.
+    summed per store and day before running totals are made, so no product is repeated for every day. A total
+    holds until the store's next change; only the finished totals are repeated for the days between.
     """
     versions = product_versions(batches, products, ("store_id", "stocks", "discounted_price"))
     start, end = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
     stocks, price = (F.coalesce(c, F.lit(0)).cast("decimal(19,0)") for c in ("stocks", "discounted_price"))
     loaded_on = lambda clock: F.greatest(F.coalesce(F.date_sub(F.to_date(clock), 1), start), start)  # clocks are the next midnight
     change = lambda clock, sign: versions.where(F.lit(True) if sign > 0 else F.col(clock).isNotNull()).select(
-        "store_id", loaded_on(clock).alias("feed_date"), F.lit(sign).cast("bigint").alias("products"),
+        "store_id", loaded_on(clock).alias("changed_on"), F.lit(sign).cast("bigint").alias("products"),
         (sign * stocks).cast("decimal(20,0)").alias("units"), (sign * stocks * price).cast("decimal(38,0)").alias("value"),
     )
     sums = ("products", "units", "value")
-    changes = change("valid_from", 1).unionByName(change("valid_to", -1))
-    changes = changes.groupBy("store_id", "feed_date").agg(*[F.sum(c).alias(c) for c in sums])
-    none = changes.select("store_id").distinct().select(
-        "store_id", F.explode(F.sequence(start, end)).alias("feed_date"), *[F.lit(0).cast(changes.schema[c].dataType).alias(c) for c in sums]
-    )
-    daily = changes.unionByName(none).groupBy("store_id", "feed_date").agg(*[F.sum(c).alias(c) for c in sums])
-    so_far = Window.partitionBy("store_id").orderBy("feed_date")
-    totals = daily.select("feed_date", "store_id", *[F.sum(c).over(so_far).alias(c) for c in sums])
-    return totals.where("products > 0").select(
-        "feed_date", "store_id", F.col("products").cast("bigint"), F.col("units").cast("bigint"), F.col("value").cast("decimal(38,0)")
+    changes = change("valid_from", 1).unionByName(change("valid_to", -1)).where(F.col("changed_on") <= end)
+    changes = changes.groupBy("store_id", "changed_on").agg(*[F.sum(c).alias(c) for c in sums])
+    in_time = Window.partitionBy("store_id").orderBy("changed_on")
+    until = F.coalesce(F.date_sub(F.lead("changed_on").over(in_time), 1), end).alias("until")
+    totals = changes.select("store_id", "changed_on", until, *[F.sum(c).over(in_time).alias(c) for c in sums]).where("products > 0")
+    return totals.select(
+        F.explode(F.sequence("changed_on", "until")).alias("feed_date"), "store_id",
+        F.col("products").cast("bigint"), F.col("units").cast("bigint"), F.col("value").cast("decimal(38,0)"),
     )
 
 

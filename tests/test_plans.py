@@ -3,6 +3,8 @@ reports pre-aggregate products, and filters and column lists reach the Parquet s
 
 from shelfline.jobs import feed, warehouse
 from shelfline.operators.normalize import day_batch, split_source
+from shelfline.plans.history import daily_inventory
+from shelfline.plans.replay import DailyBatches
 
 
 def plan(df) -> str:
@@ -46,3 +48,12 @@ def test_price_range_pushed_down(spark, sf01):
     text = plan(warehouse.products_by_price_range(spark, sf01))
     assert "GreaterThanOrEqual(discounted_price,100000)" in text and "LessThanOrEqual(discounted_price,500000)" in text
     assert "ReadSchema: struct<id:string,store_id:string,discounted_price:bigint>" in text
+
+
+def test_inventory_totals_are_repeated_for_each_day_last(spark, sf01):
+    """A task that sums or sorts then never holds a row for every store and day."""
+    batches = DailyBatches.from_feed(spark.read.parquet(f"{sf01}/listing_feed.parquet"), "2026-01-20", "2026-02-18")
+    text = plan(daily_inventory(batches, spark.read.parquet(f"{sf01}/products_current.parquet"), "2026-01-20", "2026-02-18"))
+    batches.release()
+    above = text[: text.index("Generate explode(sequence(")]
+    assert not any(step in above for step in ("Exchange", "Aggregate", "Sort", "Window"))

@@ -154,6 +154,26 @@ def test_search_equals_scoring_everything(spark):
         assert np.allclose([r.score for r in sorted(rows, key=lambda r: r["rank"]) if r.query_id == q], expected)
 
 
+def test_a_shard_scores_frequent_words_without_postings():
+    texts = [f"and the word{i % 40} tail{i // 2}" for i in range(300)] * 2  # every text twice, for ties
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    offsets = np.cumsum([0, *map(len, texts)])
+    doc, word, count, _ = search.word_counts(data, offsets)
+    vocabulary = np.unique(word)
+    shard = search.Shard(data, offsets, vocabulary, 4.0)
+    assert len(shard.doc) == 2 * len(texts)  # only those of the two rare words
+
+    order = np.lexsort((word, doc))
+    terms, weights = np.searchsorted(vocabulary, word[order]), 1 + np.arange(len(order)) % 7 / 7.0
+    begin = np.searchsorted(doc[order], np.arange(len(texts) + 1))
+    found = {q: (docs, scores) for q, docs, scores in shard.search(terms, weights, begin, 5, np.zeros(len(texts)))}
+    for q in range(len(texts)):
+        asked = dict(zip(terms[begin[q] : begin[q + 1]], weights[begin[q] : begin[q + 1]]))
+        exact = np.array([sum(asked.get(t, 0.0) for t in terms[a:b]) for a, b in zip(begin[:-1], begin[1:])])  # equal lengths, so each word weighs 1
+        docs, scores = found[q]
+        assert np.allclose(scores, exact[docs]) and set(np.flatnonzero(exact >= np.sort(exact)[-5] - 1e-9)) <= set(docs)
+
+
 def test_fingerprints_find_the_differing_paragraphs(spark):
     parts = [f"paragraph {i} {random.random()}" for i in range(400)]
     rows = [(1, "\n".join(parts), "\n".join(parts)), (2, "\n".join(parts), "\n".join(parts[:300])), (3, None, ""), (4, "a\na\na", "a\na\nb"), (5, "x", "\n".join(parts))]

@@ -90,6 +90,35 @@ def test_lines_repeat_with_edits_in_proportion_to_their_length(spark):
     assert line_dedup.repeated_lines(frame(spark, [line, edited(line, most + 1)])).count() == 0
 
 
+def test_only_grams_that_may_link_lines_are_kept():
+    rng = np.random.default_rng(1)
+    for _ in range(200):
+        n = rng.integers(1, 60)
+        gram, digest = rng.integers(0, 6, n).astype(np.uint32), rng.integers(-9, 9, n)
+        size = (np.abs(digest) * 13 + 30).astype(np.int32)
+        marks = gram, digest, (rng.integers(0, 1000, n) % size).astype(np.int32), size
+
+        def links(gram, digest, place, size):
+            apart, edits = lambda c: np.abs(c[:, None] - c), np.minimum(size[:, None], size) // 20
+            return (gram[:, None] == gram) & (digest[:, None] != digest) & (apart(size) <= edits) & (apart(place) <= edits)
+
+        kept = [c[line_dedup.meeting(*marks)] for c in marks]
+        assert set(zip(*kept)) == set(zip(*(c[links(*marks).any(1)] for c in marks)))
+        order, group, head, _ = line_dedup.neighbourhoods(*kept)
+        a, b = np.nonzero(links(*(c[order] for c in kept)))
+        assert (group[a] == group[b]).all() and (head <= kept[1][order]).all()
+
+
+def test_grams_travel_in_few_bytes():
+    rng = np.random.default_rng(2)
+    size = rng.integers(20, 2000, 5000)
+    marks = [rng.integers(0, 2**32, 5000).astype(np.uint64), rng.integers(-(2**63), 2**63 - 1, 5000), rng.integers(0, size), size]
+    packed = line_dedup.packed(marks)
+    order = np.argsort(marks[0], kind="stable")
+    assert len(packed) < 16 * 5000
+    assert all((c[order] == u).all() for c, u in zip(marks, line_dedup.unpacked(packed, 5000)))
+
+
 def test_short_lines_go_along_with_repeated_ones(spark):
     long = [" ".join(random.choice(WORDS) for _ in range(12)) for _ in range(4)]
     texts = [
